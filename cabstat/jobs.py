@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstat.operators.lookup import ZoneLookup
 from cabstat.plans import approx, calendar, durations, ingest, layout, quality, report, routes, zones
 from cabstat.sources.tables import read_trip_lines, read_trips, read_zones
+from cabstat.streaming import jobs as streaming_jobs
 from cabstat.workspace import run_folder
 
 
@@ -280,3 +281,64 @@ def approx_median_duration_per_zone(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_top_pickup_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_pickup_locations(read_trips(spark, tables_dir))
+
+
+# --- streaming ---------------------------------------------------------------------
+# The stream jobs read the table file(s) named ``<table>.parquet`` in ``tables_dir`` as
+# their landing folder, keep progress and results under a fresh shared folder, process
+# everything available and stop. For a live feed, call ``cabstat.streaming.jobs`` with
+# the feed's landing folder and ``available_now=False``.
+
+
+def _stream_folders(
+    spark: SparkSession, job: str, tables_dir: str, table: str, out_dir: str | None
+) -> "streaming_jobs.StreamFolders":
+    base = _out(spark, job, out_dir)
+    return streaming_jobs.StreamFolders(
+        landing_dir=tables_dir,
+        checkpoint_dir=f"{base}/checkpoint",
+        sink_dir=f"{base}/sink",
+        glob=f"{table}.parquet",
+    )
+
+
+def stream_ingest_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folders = _stream_folders(spark, "stream_ingest_trips", tables_dir, "trips", out_dir)
+    return streaming_jobs.ingest_trips(spark, folders)
+
+
+def stream_trips_per_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folders = _stream_folders(spark, "stream_trips_per_date", tables_dir, "trips", out_dir)
+    return streaming_jobs.trips_per_date(spark, folders)
+
+
+def stream_zone_counts_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folders = _stream_folders(spark, "stream_zone_counts_upsert", tables_dir, "trips", out_dir)
+    return streaming_jobs.zone_counts_upsert(spark, folders, read_zones(spark, tables_dir))
+
+
+def stream_longest_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folders = _stream_folders(spark, "stream_longest_trip", tables_dir, "trips", out_dir)
+    return streaming_jobs.longest_trip(spark, folders)
+
+
+def stream_top_pickup_zones(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folders = _stream_folders(spark, "stream_top_pickup_zones", tables_dir, "trips", out_dir)
+    return streaming_jobs.top_pickup_zones(spark, folders, read_zones(spark, tables_dir))
+
+
+def stream_trips_on_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folders = _stream_folders(spark, "stream_trips_on_day", tables_dir, "trips", out_dir)
+    return streaming_jobs.trips_on_day(spark, folders)
+
+
+def stream_hourly_counts_watermark(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    folders = _stream_folders(spark, "stream_hourly_counts_watermark", tables_dir, "trips", out_dir)
+    return streaming_jobs.hourly_counts_watermark(spark, folders)
+
+
+def stream_ingest_trip_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folders = _stream_folders(spark, "stream_ingest_trip_lines", tables_dir, "trip_lines", out_dir)
+    return streaming_jobs.accepted_trip_lines(spark, streaming_jobs.ingest_trip_lines(spark, folders))

@@ -134,7 +134,9 @@ LIMIT 1
 
 def longest_trips_top_k(trips: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` longest trips by exact duration, ranked 1..k; copies may fill several ranks."""
-    ranked = ranked_top_k(_timed(trips), _longest_first(), k)
+    # Location ids break the remaining ties only to make the ranking repeatable.
+    order = [*_longest_first(), F.col(PU_LOCATION).asc(), F.col(DO_LOCATION).asc()]
+    ranked = ranked_top_k(_timed(trips), order, k)
     return ranked.select(
         "rank",
         F.col(PICKUP).alias("pickup_ts"),
@@ -146,6 +148,19 @@ def longest_trips_top_k(trips: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+LONGEST_TRIPS_TOP_K_SQL = """
+SELECT (row_number() OVER (ORDER BY d DESC, tpep_pickup_datetime, tpep_dropoff_datetime,
+                           PULocationID NULLS FIRST, DOLocationID NULLS FIRST))::INTEGER AS rank,
+       tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts, PULocationID, DOLocationID,
+       d AS duration_hours, d / 24.0::DOUBLE AS duration_days
+FROM (SELECT *, date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 3600000000.0::DOUBLE AS d
+      FROM trips)
+WHERE d IS NOT NULL
+ORDER BY d DESC, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID NULLS FIRST, DOLocationID NULLS FIRST
+LIMIT 5
+"""
+
+
 def longest_trip_per_pickup_location(trips: DataFrame) -> DataFrame:
     """Per pickup location, its longest trip by exact duration (ties: earliest pickup, dropoff).
 
@@ -231,6 +246,14 @@ def highest_fare_trip(trips: DataFrame) -> DataFrame:
     return first_rows(fares, order)
 
 
+HIGHEST_FARE_TRIP_SQL = """
+SELECT * FROM trips
+WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount)
+ORDER BY fare_amount DESC, tpep_pickup_datetime, tpep_dropoff_datetime NULLS LAST, PULocationID NULLS FIRST
+LIMIT 1
+"""
+
+
 def vendor_trip_counts(trips: DataFrame) -> DataFrame:
     """Per meter vendor: trips, share of all trips, and longest exact duration."""
     per_vendor = trips.groupBy(F.col(VENDOR).alias("vendor_id")).agg(
