@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstat.operators.lookup import ZoneLookup
-from cabstat.plans import approx, calendar, durations, ingest, layout, quality, report, routes, zones
+from cabstat.plans import approx, basics, calendar, durations, ingest, layout, quality, report, routes, zones
 from cabstat.sources.tables import read_trip_lines, read_trips, read_zones
 from cabstat.streaming import jobs as streaming_jobs
 from cabstat.workspace import run_folder
@@ -342,3 +342,132 @@ def stream_hourly_counts_watermark(
 def stream_ingest_trip_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     folders = _stream_folders(spark, "stream_ingest_trip_lines", tables_dir, "trip_lines", out_dir)
     return streaming_jobs.accepted_trip_lines(spark, streaming_jobs.ingest_trip_lines(spark, folders))
+
+
+# --- single-step building blocks ---------------------------------------------------
+
+
+def trip_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_trips(spark, tables_dir)
+
+
+def partition_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.partition_spread(read_trips(spark, tables_dir))
+
+
+def overwrite_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = _out(spark, "overwrite_round_trip", out_dir)
+    return basics.overwrite_round_trip(spark, read_trips(spark, tables_dir), folder)
+
+
+def view_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.view_round_trip(spark, read_zones(spark, tables_dir))
+
+
+def zone_counts_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.zone_counts_sql(spark, read_trips(spark, tables_dir), read_zones(spark, tables_dir))
+
+
+def pickup_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.pickup_projection(read_trips(spark, tables_dir))
+
+
+def with_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.with_duration(read_trips(spark, tables_dir))
+
+
+def pickups_on_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.pickups_on_day(read_trips(spark, tables_dir))
+
+
+def pickups_on_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.pickups_on_date(read_trips(spark, tables_dir))
+
+
+def zone_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.zone_by_id(read_zones(spark, tables_dir))
+
+
+def pickup_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.pickup_zone_names(read_trips(spark, tables_dir), _lookup(spark, tables_dir))
+
+
+def pickup_zone_names_or_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.pickup_zone_names_or_default(read_trips(spark, tables_dir), _lookup(spark, tables_dir))
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.row_count(read_trips(spark, tables_dir))
+
+
+def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.table_shape(read_trips(spark, tables_dir))
+
+
+def longest_exact_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.longest_exact_duration(read_trips(spark, tables_dir))
+
+
+def pickup_id_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.pickup_id_counts(read_trips(spark, tables_dir))
+
+
+def distinct_pickup_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.distinct_pickup_ids(read_trips(spark, tables_dir))
+
+
+def smallest_pickup_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.smallest_pickup_count(read_trips(spark, tables_dir))
+
+
+def day_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.day_share(read_trips(spark, tables_dir))
+
+
+def mean_file_size(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = _out(spark, "mean_file_size", out_dir)
+    return basics.mean_file_size(spark, read_trips(spark, tables_dir), folder)
+
+
+def rows_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.rows_per_partition(read_trips(spark, tables_dir))
+
+
+def busiest_ids_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.busiest_ids_ranked(read_trips(spark, tables_dir))
+
+
+def rarest_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.rarest_ids(read_trips(spark, tables_dir))
+
+
+def busiest_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.busiest_ids(read_trips(spark, tables_dir))
+
+
+def rarest_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.rarest_id(read_trips(spark, tables_dir))
+
+
+def longest_trip_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.longest_trip_row(read_trips(spark, tables_dir))
+
+
+def pickup_text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.pickup_text_round_trip(read_trips(spark, tables_dir))
+
+
+def pickup_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.pickup_days(read_trips(spark, tables_dir))
+
+
+def whole_second_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.whole_second_hours(read_trips(spark, tables_dir))
+
+
+def exact_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.exact_hours(read_trips(spark, tables_dir))
+
+
+def duration_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basics.duration_days(read_trips(spark, tables_dir))

@@ -3,7 +3,7 @@
 import pytest
 
 from cabstat import jobs
-from cabstat.plans import calendar, durations, quality, routes, zones
+from cabstat.plans import basics, calendar, durations, quality, routes, zones
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
 
@@ -54,6 +54,39 @@ CASES = {
     "shared_zone_names": (jobs.shared_zone_names, quality.SHARED_ZONE_NAMES_SQL),
     "unmatched_pickup_locations": (jobs.unmatched_pickup_locations, quality.UNMATCHED_PICKUP_LOCATIONS_SQL),
     "exact_duplicate_trips": (jobs.exact_duplicate_trips, quality.EXACT_DUPLICATE_TRIPS_SQL),
+    "parquet_scan": (jobs.trip_table, basics.ALL_TRIPS_SQL),
+    "repartition": (jobs.partition_spread, basics.PARTITION_SPREAD_SQL),
+    "temp_view": (jobs.view_round_trip, basics.ALL_ZONES_SQL),
+    "sql_query": (jobs.zone_counts_sql, zones.ZONE_PICKUP_COUNTS_SQL),
+    "project_alias": (jobs.pickup_projection, basics.PICKUP_PROJECTION_SQL),
+    "derive_column": (jobs.with_duration, basics.WITH_DURATION_SQL),
+    "filter_day_of_month": (jobs.pickups_on_day, basics.PICKUPS_ON_DAY_SQL),
+    "filter_key_equals": (jobs.zone_by_id, basics.ZONE_BY_ID_SQL),
+    "filter_calendar_date": (jobs.pickups_on_date, basics.PICKUPS_ON_DATE_SQL),
+    "inner_join": (jobs.pickup_zone_names, basics.PICKUP_ZONE_NAMES_SQL),
+    "lookup_with_default": (jobs.pickup_zone_names_or_default, basics.PICKUP_ZONE_NAMES_OR_DEFAULT_SQL),
+    "row_count": (jobs.row_count, basics.ROW_COUNT_SQL),
+    "table_shape": (jobs.table_shape, basics.TABLE_SHAPE_SQL),
+    "global_max": (jobs.longest_exact_duration, basics.LONGEST_EXACT_DURATION_SQL),
+    "group_count": (jobs.pickup_counts_by_location, zones.PICKUP_COUNTS_BY_LOCATION_SQL),
+    "value_counts": (jobs.pickup_id_counts, basics.PICKUP_ID_COUNTS_SQL),
+    "distinct_count": (jobs.distinct_pickup_ids, basics.DISTINCT_PICKUP_IDS_SQL),
+    "min_group_count": (jobs.smallest_pickup_count, basics.SMALLEST_PICKUP_COUNT_SQL),
+    "share_of_total": (jobs.day_share, basics.DAY_SHARE_SQL),
+    "rank_ordinal": (jobs.busiest_ids_ranked, basics.BUSIEST_IDS_RANKED_SQL),
+    "order_limit": (jobs.rarest_ids, basics.RAREST_IDS_SQL),
+    "argmax_row": (jobs.longest_trip_row, basics.LONGEST_TRIP_ROW_SQL),
+    "argmin_key": (jobs.rarest_id, basics.RAREST_ID_SQL),
+    "top_k": (jobs.busiest_ids, basics.BUSIEST_IDS_SQL),
+    "bottom_with_ties": (jobs.rarest_zones_with_ties, zones.RAREST_ZONES_WITH_TIES_SQL),
+    "to_timestamp": (jobs.pickup_text_round_trip, basics.PICKUP_TEXT_ROUND_TRIP_SQL),
+    "day_of_month": (jobs.pickup_days, basics.PICKUP_DAYS_SQL),
+    "epoch_seconds": (jobs.epoch_pickup_seconds, durations.EPOCH_PICKUP_SECONDS_SQL),
+    "duration_hours_whole": (jobs.whole_second_hours, basics.WHOLE_SECOND_HOURS_SQL),
+    "duration_hours_exact": (jobs.exact_hours, basics.EXACT_HOURS_SQL),
+    "unit_convert": (jobs.duration_days, basics.DURATION_DAYS_SQL),
+    "round_value": (jobs.trip_hours_rounded, durations.TRIP_HOURS_ROUNDED_SQL),
+    "rows_per_partition": (jobs.rows_per_partition, basics.ROWS_PER_PARTITION_SQL),
 }
 
 
