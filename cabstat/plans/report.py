@@ -31,12 +31,20 @@ def monthly_trip_report(
     avg_mib = list_parquet_files(spark, folder).select(F.avg("bytes") / F.lit(float(MIB))).scalar()
     rarest = least_frequent_zone(spark, trips, zones).select(F.struct("zone", "n_trips")).scalar()
     day_trips = F.count_if(day_of_month(PICKUP) == F.lit(REPORT_DAY))
-    return trips.agg(
+    summary = trips.agg(
         F.count(F.lit(1)).alias("n_rows"),
         avg_mib.alias("avg_mib"),
         day_trips.alias("n_trips_day_15"),
         F.try_divide(day_trips * F.lit(100.0), F.count(F.lit(1))).alias("pct_day_15"),
         F.max(duration_hours_whole(PICKUP, DROPOFF)).alias("longest_trip_hours"),
-        rarest.getField("zone").alias("least_frequent_zone"),
-        rarest.getField("n_trips").alias("least_frequent_zone_trips"),
+        rarest.alias("_rarest"),
+    )
+    return summary.select(
+        "n_rows",
+        "avg_mib",
+        "n_trips_day_15",
+        "pct_day_15",
+        "longest_trip_hours",
+        F.col("_rarest.zone").alias("least_frequent_zone"),
+        F.col("_rarest.n_trips").alias("least_frequent_zone_trips"),
     )

@@ -58,12 +58,19 @@ def write_zone_csv(zones: DataFrame, folder: str) -> str:
     return folder
 
 
-def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a zone CSV with its header and column types inferred from the values."""
-    return (
+def read_zone_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """Read a zone CSV with its header and column types inferred from the values.
+
+    Only empty unquoted fields are null by default, so the text ``N/A`` stays text;
+    pass ``null_value="N/A"`` to read that placeholder as null instead (it applies to
+    quoted fields too).
+    """
+    reader = (
         spark.read.option("header", "true")
         .option("inferSchema", "true")
         .option("multiLine", "true")
         .option("encoding", "UTF-8")
-        .csv(path)
     )
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)

@@ -80,3 +80,24 @@ def test_written_folder_is_readable_with_pyarrow(spark, scratch):
     out = f"{scratch}/arrow"
     layout.rewrite_trips(trips, out)
     assert sum(pq.read_table(f).num_rows for f in _part_files(out)) == trips.count()
+
+
+def test_zone_csv_placeholder_text_is_null_only_when_asked(spark, scratch):
+    # A made-up lookup with the traits of the real one: a shared name, an apostrophe
+    # and a slash in names, the text N/A and a null name.
+    rows = [
+        (1, "Queens", "Jamaica Bay", "Boro Zone"),
+        (2, "Queens", "Jamaica Bay", "Boro Zone"),
+        (3, "Manhattan", "Governor's Island/Liberty Island", "Yellow Zone"),
+        (4, "N/A", None, "N/A"),
+    ]
+    zones = spark.createDataFrame(rows, "LocationID bigint, Borough string, Zone string, service_zone string")
+    out = f"{scratch}/csv"
+    from cabstat.sources.zone_csv import read_zone_csv, write_zone_csv
+
+    write_zone_csv(zones, out)
+    kept = {r.LocationID: tuple(r) for r in read_zone_csv(spark, out).collect()}
+    assert kept[3][2] == "Governor's Island/Liberty Island"
+    assert kept[4] == (4, "N/A", None, "N/A")
+    nulled = {r.LocationID: tuple(r) for r in read_zone_csv(spark, out, null_value="N/A").collect()}
+    assert nulled[4] == (4, None, None, None)
