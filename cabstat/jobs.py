@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstat.operators.lookup import ZoneLookup
-from cabstat.plans import approx, basics, calendar, durations, ingest, layout, quality, report, routes, zones
+from cabstat.plans import approx, basics, calendar, durations, fares, ingest, layout, quality, report, routes, zones
 from cabstat.sources.tables import read_trip_lines, read_trips, read_zones
 from cabstat.streaming import jobs as streaming_jobs
 from cabstat.workspace import run_folder
@@ -92,6 +92,14 @@ def trips_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.trips_per_month(read_trips(spark, tables_dir))
 
 
+def trips_per_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.trips_per_hour_of_day(read_trips(spark, tables_dir))
+
+
+def payment_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fares.payment_type_summary(read_trips(spark, tables_dir))
+
+
 def distinct_locations_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.distinct_locations_per_date(read_trips(spark, tables_dir))
 

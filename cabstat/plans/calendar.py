@@ -184,3 +184,18 @@ FROM trips t LEFT JOIN zones z ON t.PULocationID = z.LocationID
 WHERE day(t.tpep_pickup_datetime) = 15
 GROUP BY 1
 """
+
+
+def trips_per_hour_of_day(trips: DataFrame) -> DataFrame:
+    """Trips per hour of day (0-23) of the wall-clock pickup, pooling all days, with shares.
+
+    The intraday profile behind the daily counts; a null pickup forms a null hour.
+    """
+    return with_share(count_by(trips, F.hour(PICKUP).alias("pickup_hour")))
+
+
+TRIPS_PER_HOUR_OF_DAY_SQL = """
+SELECT hour(tpep_pickup_datetime)::INTEGER AS pickup_hour, count(*) AS n_trips,
+       count(*) * 100.0::DOUBLE / sum(count(*)) OVER () AS pct
+FROM trips GROUP BY 1
+"""

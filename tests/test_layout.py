@@ -28,8 +28,9 @@ def test_rewrite_report_matches_the_file_system_and_reruns_replace(spark, scratc
     assert report.rows_per_partition == n // 4
     sizes = [os.path.getsize(f) for f in files]
     assert abs(report.avg_mib - sum(sizes) / len(sizes) / 1048576) < 1e-12
-    listed = {r.path.removeprefix("file:"): r.bytes for r in list_parquet_files(spark, out).collect()}
+    listed = {r.path: r.bytes for r in list_parquet_files(spark, out).collect()}
     assert listed == {f: os.path.getsize(f) for f in files}
+    assert sum(pq.read_table(p).num_rows for p in listed) == n
     back = spark.read.parquet(out)
     assert back.schema == trips.schema
     assert_same_rows(back.collect(), trips.collect())

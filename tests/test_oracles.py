@@ -3,7 +3,7 @@
 import pytest
 
 from cabstat import jobs
-from cabstat.plans import basics, calendar, durations, quality, routes, zones
+from cabstat.plans import basics, calendar, durations, fares, quality, routes, zones
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
 
@@ -13,6 +13,8 @@ CASES = {
     "trips_per_date": (jobs.trips_per_date, calendar.TRIPS_PER_DATE_SQL),
     "trips_per_day_of_month": (jobs.trips_per_day_of_month, calendar.TRIPS_PER_DAY_OF_MONTH_SQL),
     "trips_per_month": (jobs.trips_per_month, calendar.TRIPS_PER_MONTH_SQL),
+    "trips_per_hour_of_day": (jobs.trips_per_hour_of_day, calendar.TRIPS_PER_HOUR_OF_DAY_SQL),
+    "payment_type_summary": (jobs.payment_type_summary, fares.PAYMENT_TYPE_SUMMARY_SQL),
     "distinct_locations_per_date": (jobs.distinct_locations_per_date, calendar.DISTINCT_LOCATIONS_PER_DATE_SQL),
     "longest_trip_per_date": (jobs.longest_trip_per_date, calendar.LONGEST_TRIP_PER_DATE_SQL),
     "daily_location_counts": (jobs.daily_location_counts, calendar.DAILY_LOCATION_COUNTS_SQL),
