@@ -1,0 +1,86 @@
+"""Finding repeated records without shuffling every whole row.
+
+Exact duplicate detection needs rows that are equal in some columns to meet in one
+task. Shuffling whole rows for that moves the entire table, although repeats are
+usually rare. Instead, each row is reduced to a 64-bit fingerprint of those columns;
+only fingerprints (8 bytes a row) are shuffled and counted, and the fingerprints seen
+twice or more are checkpointed. When that set is checked small it is broadcast, and
+only candidate rows - those whose fingerprint repeats - are grouped exactly; all other
+rows are known to be unique without ever leaving their task. Fingerprint collisions
+only add candidates, which the exact grouping then separates, so results are exact.
+Without a checkpoint folder, or when the set is large, the plain exact grouping runs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Largest number of repeated fingerprints broadcast to every task (8 bytes each).
+MAX_BROADCAST_FINGERPRINTS = 5_000_000
+
+
+def _normalized(df: DataFrame, name: str) -> Column:
+    """The column as grouping compares it: -0.0 and 0.0 hash alike, as do all NaNs."""
+    col = F.col(f"`{name}`")
+    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+        return F.when(col == F.lit(0.0), F.lit(0.0).cast(df.schema[name].dataType)).otherwise(col)
+    return col
+
+
+def fingerprint(df: DataFrame, columns: list[str]) -> Column:
+    """64-bit hash of ``columns``; equal values (nulls included) give equal hashes."""
+    return F.xxhash64(*[_normalized(df, c) for c in columns])
+
+
+def repeated_fingerprints(df: DataFrame, columns: list[str]) -> DataFrame | None:
+    """Checkpointed fingerprints that occur at least twice, or None when the set is
+    large or the session has no checkpoint folder."""
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return None
+    repeated = (
+        df.select(fingerprint(df, columns).alias("_fp"))
+        .groupBy("_fp")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_fp")
+        .checkpoint(eager=True)
+    )
+    if repeated.limit(MAX_BROADCAST_FINGERPRINTS + 1).count() > MAX_BROADCAST_FINGERPRINTS:
+        return None
+    return repeated
+
+
+def split_by_repeats(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame] | None:
+    """``(candidates, singles)``: rows whose fingerprint of ``columns`` repeats, and the
+    rest, which are certainly unique in ``columns``. None when no prefilter applies."""
+    repeated = repeated_fingerprints(df, columns)
+    if repeated is None:
+        return None
+    marked = df.withColumn("_fp", fingerprint(df, columns))
+    candidates = marked.join(F.broadcast(repeated), "_fp", "left_semi").drop("_fp")
+    singles = marked.join(F.broadcast(repeated), "_fp", "left_anti").drop("_fp")
+    return candidates, singles
+
+
+def records_with_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
+    """Distinct records of ``df`` that occur at least twice, with their copy count."""
+    columns = list(df.columns)
+    split = split_by_repeats(df, columns)
+    source = df if split is None else split[0]
+    grouped = source.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count(F.lit(1)).alias(name))
+    return grouped.where(F.col(name) >= 2)
+
+
+def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per value of ``keys`` (for rows that are identical whenever keys are).
+
+    Rows with a key seen once pass through without a shuffle; only rows whose key
+    fingerprint repeats are de-duplicated.
+    """
+    split = split_by_repeats(df, keys)
+    if split is None:
+        return df.dropDuplicates(keys)
+    candidates, singles = split
+    return singles.unionByName(candidates.dropDuplicates(keys))

@@ -1,0 +1,36 @@
+"""Repeated-record detection through fingerprints equals plain exact grouping."""
+
+import math
+
+from pyspark.sql import functions as F
+
+from cabstat.operators import duplicates
+from tests.compare import assert_same_rows
+
+
+def test_copies_follow_grouping_equality(spark):
+    rows = [
+        (1, 0.0, "a"),
+        (1, -0.0, "a"),
+        (2, float("nan"), None),
+        (2, float("nan"), None),
+        (3, 1.5, "b"),
+        (None, None, None),
+        (None, None, None),
+        (None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "k int, x double, s string")
+    got = duplicates.records_with_copies(df).collect()
+    plain = df.groupBy("k", "x", "s").agg(F.count(F.lit(1)).alias("n_copies")).where("n_copies >= 2").collect()
+    assert_same_rows(got, plain)
+    counts = sorted(r.n_copies for r in got)
+    assert counts == [2, 2, 3]
+    assert any(r.x is not None and math.isnan(r.x) for r in got)
+
+
+def test_first_per_key_keeps_every_key_once(spark):
+    rows = [(f, n, f"{f}:{n}") for f in ("a", "b") for n in range(50)]
+    repeats = [("a", 3, "a:3"), ("a", 3, "a:3"), ("b", 7, "b:7")]
+    df = spark.createDataFrame(rows + repeats, "f string, n bigint, v string")
+    got = duplicates.first_per_key(df, ["f", "n"]).collect()
+    assert_same_rows(got, rows)
