@@ -52,35 +52,20 @@ def repeated_fingerprints(df: DataFrame, columns: list[str]) -> DataFrame | None
     return repeated
 
 
-def split_by_repeats(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame] | None:
-    """``(candidates, singles)``: rows whose fingerprint of ``columns`` repeats, and the
-    rest, which are certainly unique in ``columns``. None when no prefilter applies."""
+def candidate_rows(df: DataFrame, columns: list[str]) -> DataFrame | None:
+    """Rows whose fingerprint of ``columns`` repeats; every other row is certainly unique
+    in ``columns``. None when no prefilter applies."""
     repeated = repeated_fingerprints(df, columns)
     if repeated is None:
         return None
     marked = df.withColumn("_fp", fingerprint(df, columns))
-    candidates = marked.join(F.broadcast(repeated), "_fp", "left_semi").drop("_fp")
-    singles = marked.join(F.broadcast(repeated), "_fp", "left_anti").drop("_fp")
-    return candidates, singles
+    return marked.join(F.broadcast(repeated), "_fp", "left_semi").drop("_fp")
 
 
 def records_with_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
     """Distinct records of ``df`` that occur at least twice, with their copy count."""
     columns = list(df.columns)
-    split = split_by_repeats(df, columns)
-    source = df if split is None else split[0]
+    candidates = candidate_rows(df, columns)
+    source = df if candidates is None else candidates
     grouped = source.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count(F.lit(1)).alias(name))
     return grouped.where(F.col(name) >= 2)
-
-
-def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per value of ``keys`` (for rows that are identical whenever keys are).
-
-    Rows with a key seen once pass through without a shuffle; only rows whose key
-    fingerprint repeats are de-duplicated.
-    """
-    split = split_by_repeats(df, keys)
-    if split is None:
-        return df.dropDuplicates(keys)
-    candidates, singles = split
-    return singles.unionByName(candidates.dropDuplicates(keys))

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstat.functions.parse import field_is_bad, parse_field
-from cabstat.operators.duplicates import first_per_key
 from cabstat.schema import LINE_NO, PICKUP, SOURCE_FILE
 
 # Parsed type of each raw field, in table column order (the order bad fields are named in).
@@ -73,10 +72,10 @@ def parse_trip_lines_frame(lines: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each delivered line once: repeat deliveries share their key and content.
 
-    Lines whose key occurs once never leave their task; only repeated keys are
-    shuffled and de-duplicated (see ``cabstat.operators.duplicates``).
+    One shuffle on the line key; a key holds at most a few copies, so no task gets a
+    hot key.
     """
-    return first_per_key(lines, [SOURCE_FILE, LINE_NO])
+    return lines.dropDuplicates([SOURCE_FILE, LINE_NO])
 
 
 def write_parsed_lines(lines: DataFrame, folder: str) -> str:

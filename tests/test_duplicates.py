@@ -26,11 +26,3 @@ def test_copies_follow_grouping_equality(spark):
     counts = sorted(r.n_copies for r in got)
     assert counts == [2, 2, 3]
     assert any(r.x is not None and math.isnan(r.x) for r in got)
-
-
-def test_first_per_key_keeps_every_key_once(spark):
-    rows = [(f, n, f"{f}:{n}") for f in ("a", "b") for n in range(50)]
-    repeats = [("a", 3, "a:3"), ("a", 3, "a:3"), ("b", 7, "b:7")]
-    df = spark.createDataFrame(rows + repeats, "f string, n bigint, v string")
-    got = duplicates.first_per_key(df, ["f", "n"]).collect()
-    assert_same_rows(got, rows)
