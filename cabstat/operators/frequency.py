@@ -81,4 +81,7 @@ def competition_ranks(counts: DataFrame, n: str = "n_trips") -> DataFrame:
         .cast("int")
         .alias("rank_from_rarest"),
     )
-    return counts.join(levels, n, "inner")
+    # Many keys can share one count (say, every id seen once), so a shuffle join on the
+    # count could meet a hot value; the levels table is small by the bound above
+    # (about 1.4 million rows for 10^12 counted rows) and is broadcast instead.
+    return counts.join(F.broadcast(levels), n, "inner")
