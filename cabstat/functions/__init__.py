@@ -3,6 +3,7 @@
 from cabstat.functions.time import (
     day_of_month,
     duration_hours,
+    duration_hours_rounded,
     duration_hours_whole,
     epoch_micros,
     epoch_seconds,
@@ -15,6 +16,7 @@ from cabstat.functions.time import (
 __all__ = [
     "day_of_month",
     "duration_hours",
+    "duration_hours_rounded",
     "duration_hours_whole",
     "epoch_micros",
     "epoch_seconds",

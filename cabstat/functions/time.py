@@ -65,6 +65,23 @@ def hour_bucket(hours: Column | str) -> Column:
     return F.floor(_col(hours)).cast("bigint")
 
 
+def duration_hours_rounded(start: Column | str, end: Column | str, digits: int = 1) -> Column:
+    """Exact duration in hours rounded to ``digits`` decimals, halves away from zero.
+
+    Computed on whole microseconds: with a step of 3.6e9 / 10^digits microseconds, a
+    duration is a half exactly when its microseconds sit half-way between two steps.
+    Microseconds are far coarser than the spacing of doubles near these values, so
+    this is the same as rounding the shortest decimal text of the double duration
+    (0.15 h, 540 s, gives 0.2) - and it needs no decimal conversion per row.
+    """
+    micros = micros_between(start, end)
+    step = MICROS_PER_HOUR // 10**digits
+    magnitude = F.abs(micros) + F.lit(step // 2)
+    steps = ((magnitude - F.pmod(magnitude, F.lit(step))) / F.lit(step)).cast("bigint")
+    signed = F.when(micros < 0, -steps).otherwise(steps)
+    return signed / F.lit(float(10**digits))
+
+
 def round_half_away(x: Column | str, digits: int) -> Column:
     """Round to ``digits`` decimals, halves away from zero.
 

@@ -20,7 +20,7 @@ from cabstat.functions.time import (
     duration_hours_whole,
     epoch_seconds,
     hour_bucket,
-    round_half_away,
+    duration_hours_rounded,
 )
 from cabstat.operators.extremes import first_per_group, first_rows
 from cabstat.operators.frequency import count_by, ranked_top_k, with_share
@@ -66,7 +66,7 @@ def trip_hours_rounded(trips: DataFrame) -> DataFrame:
     return trips.select(
         F.col(PICKUP).alias("pickup_ts"),
         F.col(DROPOFF).alias("dropoff_ts"),
-        round_half_away(_exact_hours(), 1).alias("duration_hours_1dp"),
+        duration_hours_rounded(PICKUP, DROPOFF, 1).alias("duration_hours_1dp"),
     )
 
 
