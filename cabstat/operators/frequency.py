@@ -25,10 +25,11 @@ def value_counts(df: DataFrame, key: str, alias: str, name: str = "n_trips") ->
 def with_share(counts: DataFrame, n: str = "n_trips", out: str = "pct") -> DataFrame:
     """Add ``out`` = 100 * n / (sum of n over all rows of ``counts``).
 
-    ``counts`` must be an already aggregated table (one row per group), so the
-    whole-table sum runs over a handful of rows, not over the raw data.
+    The total is a scalar subquery over the aggregated table; at run time it reuses
+    the aggregation's shuffle, so the input is scanned once, and each partition of
+    ``counts`` divides its own rows - no task ever holds every group.
     """
-    total = F.sum(F.col(n)).over(Window.partitionBy())
+    total = counts.select(F.sum(F.col(n))).scalar()
     return counts.withColumn(out, F.try_divide(F.col(n) * F.lit(100.0), total))
 
 
