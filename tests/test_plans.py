@@ -66,3 +66,15 @@ def test_approx_jobs_use_mergeable_partial_aggregates(spark):
     for job in (jobs.approx_median_duration_per_zone, jobs.approx_top_pickup_locations):
         text = plan(job(spark, tables_dir("sf0.001")))
         assert "ObjectHashAggregate" in text
+
+
+def test_calendar_date_filter_reaches_the_scan_as_a_range(spark):
+    text = plan(jobs.pickups_on_date(spark, tables_dir("sf0.001")))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line][0]
+    assert "GreaterThanOrEqual(tpep_pickup_datetime" in pushed
+    assert "LessThan(tpep_pickup_datetime" in pushed
+
+
+def test_duplicate_search_shuffles_fingerprints_not_rows(spark):
+    text = plan(jobs.exact_duplicate_trips(spark, tables_dir("sf0.001")))
+    assert "LeftSemi" in text and "BroadcastExchange" in text
