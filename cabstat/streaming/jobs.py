@@ -3,7 +3,9 @@
 Each job starts one streaming query over a landing folder, keeps its progress in
 ``checkpoint_dir`` and, run with ``available_now=True``, processes every file present
 and stops; run again with the same folders it resumes where it stopped, and a file
-already processed is never read again. Results:
+already processed is never read again. With ``available_now=False`` the query keeps
+running (see ``spark.streams.active``) with a one-minute trigger, and the returned
+DataFrame reads what has been committed so far. Results:
 
 * ingest jobs append to Parquet file sinks, whose commit log makes each batch's
   files visible exactly once;
@@ -19,7 +21,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from cabstat.functions.time import (
     as_instant,
@@ -32,7 +36,7 @@ from cabstat.functions.time import (
 from cabstat.operators.frequency import count_by, ranked_top_k, value_counts
 from cabstat.operators.lookup import ZoneLookup
 from cabstat.plans.ingest import ACCEPTED, REJECTED, REJECT_COLUMNS, TYPED_COLUMNS, parse_trip_lines_frame
-from cabstat.schema import DROPOFF, LINE_NO, PICKUP, PU_LOCATION, SOURCE_FILE
+from cabstat.schema import DROPOFF, LINE_NO, PICKUP, PU_LOCATION, SOURCE_FILE, TRIP_SCHEMA
 from cabstat.streaming.snapshots import SnapshotTable
 from cabstat.streaming.sources import trip_line_stream, trip_stream
 
@@ -59,6 +63,14 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return query
 
 
+def _read_sink(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A file sink's committed rows; an empty table before its first batch commits."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _trips(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return trip_stream(spark, folders.landing_dir, folders.glob, folders.max_files_per_trigger)
 
@@ -76,7 +88,7 @@ def ingest_trips(spark: SparkSession, folders: StreamFolders, available_now: boo
         .outputMode("append")
     )
     _run(writer, available_now)
-    return spark.read.parquet(folders.sink_dir)
+    return _read_sink(spark, folders.sink_dir, TRIP_SCHEMA)
 
 
 def ingest_trip_lines(spark: SparkSession, folders: StreamFolders, available_now: bool = True) -> str:
@@ -100,12 +112,22 @@ def ingest_trip_lines(spark: SparkSession, folders: StreamFolders, available_now
     return folders.sink_dir
 
 
+_PARSED_LINES = (
+    "source_file string, line_no bigint, VendorID int, tpep_pickup_datetime timestamp_ntz, "
+    "tpep_dropoff_datetime timestamp_ntz, passenger_count bigint, trip_distance double, "
+    "PULocationID int, DOLocationID int, payment_type bigint, fare_amount double, "
+    "total_amount double, bad_column string, raw_value string, status string"
+)
+
+
 def accepted_trip_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(sink_dir).where(F.col("status") == ACCEPTED).select(*TYPED_COLUMNS)
+    lines = _read_sink(spark, sink_dir, _PARSED_LINES)
+    return lines.where(F.col("status") == ACCEPTED).select(*TYPED_COLUMNS)
 
 
 def rejected_trip_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(sink_dir).where(F.col("status") == REJECTED).select(*REJECT_COLUMNS)
+    lines = _read_sink(spark, sink_dir, _PARSED_LINES)
+    return lines.where(F.col("status") == REJECTED).select(*REJECT_COLUMNS)
 
 
 # --- running results as snapshots --------------------------------------------------
@@ -275,4 +297,4 @@ def hourly_counts_watermark(
         .outputMode("append")
     )
     _run(writer, available_now)
-    return spark.read.parquet(folders.sink_dir)
+    return _read_sink(spark, folders.sink_dir, "window_start timestamp_ntz, window_end timestamp_ntz, n_trips bigint")

@@ -148,3 +148,18 @@ def test_trip_lines_repeat_delivery_in_later_batch(spark, scratch):
     assert_same_rows(
         stream.rejected_trip_lines(spark, sink).collect(), ingest.rejected_lines(spark, batch_folder).collect()
     )
+
+
+def test_continuous_mode_reads_what_is_committed(spark, scratch, odd):
+    trips, _ = odd
+    landing = f"{scratch}/landing"
+    _split_into_files(trips, landing, 2, "trips")
+    folders = stream.StreamFolders(landing, f"{scratch}/checkpoint", f"{scratch}/sink")
+    early = stream.ingest_trips(spark, folders, available_now=False)
+    assert early.columns == trips.columns
+    (query,) = [q for q in spark.streams.active]
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(stream.ingest_trips(spark, folders).collect(), trips.collect())
