@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstat.operators.lookup import ZoneLookup
 from cabstat.plans import approx, basics, calendar, durations, fares, ingest, layout, quality, report, routes, zones
-from cabstat.sources.tables import read_trip_lines, read_trips, read_zones
+from cabstat.sources.tables import TRIPS, ZONES, read_trip_lines, read_trips, read_zones, table_path
 from cabstat.streaming import jobs as streaming_jobs
 from cabstat.workspace import run_folder
 
@@ -51,8 +51,8 @@ def zone_csv_load(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def monthly_trip_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     folder = _out(spark, "monthly_trip_report", out_dir)
-    return report.monthly_trip_report(
-        spark, read_trips(spark, tables_dir), read_zones(spark, tables_dir), folder
+    return report.run_monthly_report(
+        spark, table_path(tables_dir, TRIPS), table_path(tables_dir, ZONES), folder
     )
 
 

@@ -48,3 +48,12 @@ def monthly_trip_report(
         F.col("_rarest.zone").alias("least_frequent_zone"),
         F.col("_rarest.n_trips").alias("least_frequent_zone_trips"),
     )
+
+
+def run_monthly_report(
+    spark: SparkSession, trips_path: str, zones_path: str, out_dir: str, n_files: int = 4
+) -> DataFrame:
+    """The monthly report from the trip and zone Parquet paths, rewriting into ``out_dir``."""
+    return monthly_trip_report(
+        spark, spark.read.parquet(trips_path), spark.read.parquet(zones_path), out_dir, n_files
+    )
