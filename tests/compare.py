@@ -1,5 +1,7 @@
 """Comparing result rows as multisets, with a tolerance for doubles."""
 
+import contextlib
+import io
 import math
 from collections import Counter
 
@@ -22,3 +24,11 @@ def assert_same_rows(actual, expected):
     a, b = rows_of(actual), rows_of(expected)
     missing, extra = b - a, a - b
     assert not missing and not extra, f"missing {list(missing)[:5]} extra {list(extra)[:5]}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan that ``explain`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

@@ -4,9 +4,10 @@ import os
 
 import pyarrow.parquet as pq
 
-from cabstat.plans import layout
+from cabstat.plans import calendar, layout
 from cabstat.sources.files import list_parquet_files
-from tests.compare import assert_same_rows
+from cabstat.sources.zone_csv import read_zone_csv, write_zone_csv
+from tests.compare import assert_same_rows, plan_text
 from tests.conftest import tables_dir
 
 
@@ -94,11 +95,33 @@ def test_zone_csv_placeholder_text_is_null_only_when_asked(spark, scratch):
     ]
     zones = spark.createDataFrame(rows, "LocationID bigint, Borough string, Zone string, service_zone string")
     out = f"{scratch}/csv"
-    from cabstat.sources.zone_csv import read_zone_csv, write_zone_csv
-
     write_zone_csv(zones, out)
     kept = {r.LocationID: tuple(r) for r in read_zone_csv(spark, out).collect()}
     assert kept[3][2] == "Governor's Island/Liberty Island"
     assert kept[4] == (4, "N/A", None, "N/A")
     nulled = {r.LocationID: tuple(r) for r in read_zone_csv(spark, out, null_value="N/A").collect()}
     assert nulled[4] == (4, None, None, None)
+
+
+def test_date_layout_answers_and_prunes(spark, scratch):
+    trips = spark.read.parquet(f"{tables_dir('sf0.01')}/trips.parquet")
+    out = f"{scratch}/by_date"
+    layout.rewrite_by_pickup_date(spark, trips, out).collect()
+    expected = calendar.trips_on_date(trips).first()
+    got = layout.trips_on_date_from_layout(spark, out).first()
+    assert tuple(got) == tuple(expected)
+    one_day = spark.read.parquet(out).where("pickup_date = DATE '2025-11-15'")
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan_text(one_day)
+    assert one_day.count() == expected.n_trips
+
+
+def test_replacing_only_delivered_dates(spark, scratch):
+    trips = spark.read.parquet(f"{tables_dir('sf0.01')}/trips.parquet")
+    out = f"{scratch}/by_date"
+    layout.rewrite_by_pickup_date(spark, trips, out).collect()
+    day = trips.where("to_date(tpep_pickup_datetime) = DATE '2025-11-15'")
+    report = {r.pickup_date.isoformat(): r.n_rows for r in layout.rewrite_by_pickup_date(spark, day, out, replace="dates").collect()}
+    assert sum(report.values()) == trips.count()
+    assert report["2025-11-15"] == day.count()
+    replaced = {r.pickup_date.isoformat(): r.n_rows for r in layout.rewrite_by_pickup_date(spark, day, out).collect()}
+    assert replaced == {"2025-11-15": day.count()}

@@ -1,11 +1,9 @@
 """Physical plans: pruned scans, broadcast lookups, top-k without sorting, no Python."""
 
-import contextlib
-import io
-
 import pytest
 
 from cabstat import jobs
+from tests.compare import plan_text as plan
 from tests.conftest import tables_dir
 
 READ_ONLY_JOBS = [
@@ -18,13 +16,6 @@ READ_ONLY_JOBS = [
 ]
 
 
-def plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
-    return out.getvalue()
-
-
 def _trips_read_schema(text: str) -> str:
     schemas = [line for line in text.splitlines() if "ReadSchema" in line and "tpep_" in line]
     return schemas[0] if schemas else ""
