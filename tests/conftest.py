@@ -38,5 +38,9 @@ def scratch():
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in ("trips", "zones", "trip_lines"):
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{tables}/{name}.parquet'")
+        path = f"{tables}/{name}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        if os.path.exists(path) or "*" in path:
+            con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
     return con
