@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstat.functions.parse import field_is_bad, parse_field
+from cabstat.functions.parse import FIELD_KINDS, field_is_bad, parse_field
 from cabstat.schema import LINE_NO, PICKUP, SOURCE_FILE
 
 # Parsed type of each raw field, in table column order (the order bad fields are named in).
@@ -98,3 +98,34 @@ def accepted_lines(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined lines with their first bad field and its raw text."""
     return spark.read.parquet(folder).where(F.col("status") == REJECTED).select(*REJECT_COLUMNS)
+
+
+# DuckDB types matching the parsed Spark types, for the SQL statement of the rules.
+_SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "timestamp_ntz": "TIMESTAMP"}
+
+
+def _feed_sql(accepted: bool) -> str:
+    """SQL stating the feed rules: trim, layout check, typed cast, first bad field."""
+    parsed, bad = [], []
+    for field, kind in FIELD_TYPES.items():
+        text = f"nullif(trim({field}, ' '), '')"
+        pattern = FIELD_KINDS[kind][1]
+        value = f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {_SQL_TYPES[kind]}) END"
+        parsed.append(f"{value} AS {field}")
+        if field == PICKUP:
+            bad.append((field, f"({value}) IS NULL"))
+        else:
+            bad.append((field, f"({text}) IS NOT NULL AND ({value}) IS NULL"))
+    bad_column = "CASE " + " ".join(f"WHEN {cond} THEN '{field}'" for field, cond in bad) + " END"
+    raw_value = "CASE " + " ".join(f"WHEN {cond} THEN {field}" for field, cond in bad) + " END"
+    inner = (
+        f"SELECT source_file, line_no, {', '.join(parsed)}, {bad_column} AS bad_column, "
+        f"{raw_value} AS raw_value FROM (SELECT DISTINCT * FROM trip_lines)"
+    )
+    if accepted:
+        return f"SELECT {', '.join(TYPED_COLUMNS)} FROM ({inner}) WHERE bad_column IS NULL"
+    return f"SELECT {', '.join(REJECT_COLUMNS)} FROM ({inner}) WHERE bad_column IS NOT NULL"
+
+
+PARSED_TRIP_LINES_SQL = _feed_sql(accepted=True)
+REJECTED_TRIP_LINES_SQL = _feed_sql(accepted=False)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabstat.operators.duplicates import records_with_copies
 from cabstat.operators.frequency import count_by, with_share
 from cabstat.operators.lookup import ZoneLookup
-from cabstat.schema import DO_LOCATION, DROPOFF, LOCATION_ID, PICKUP, PU_LOCATION, TOTAL, ZONE
+from cabstat.schema import DO_LOCATION, DROPOFF, LOCATION_ID, PICKUP, PU_LOCATION, TOTAL, TRIP_SCHEMA, ZONE
 
 
 def dataset_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -54,6 +54,13 @@ def trip_column_nulls(trips: DataFrame) -> DataFrame:
     return wide.select(F.inline(entries))
 
 
+TRIP_COLUMN_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+    f"count(*) AS n_rows, count(*) - count({f.name}) AS n_null FROM trips"
+    for f in TRIP_SCHEMA.fields
+)
+
+
 def shared_zone_names(zones: DataFrame) -> DataFrame:
     """Zone names held by two or more lookup rows, with their ids in ascending order."""
     return (

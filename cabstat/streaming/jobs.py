@@ -298,3 +298,45 @@ def hourly_counts_watermark(
     )
     _run(writer, available_now)
     return _read_sink(spark, folders.sink_dir, "window_start timestamp_ntz, window_end timestamp_ntz, n_trips bigint")
+
+
+# SQL stating what each stream's final result equals over the whole trip table.
+INGESTED_TRIPS_SQL = "SELECT * FROM trips"
+
+TRIPS_PER_DATE_SQL = """
+SELECT tpep_pickup_datetime::DATE AS pickup_date, count(*) AS n_trips FROM trips GROUP BY 1
+"""
+
+LONGEST_TRIP_SQL = """
+SELECT count(*) AS n_trips,
+       max(date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 3600000000.0::DOUBLE)
+         AS max_duration_hours,
+       max(date_diff('second', date_trunc('second', tpep_pickup_datetime),
+                     date_trunc('second', tpep_dropoff_datetime)) / 3600.0::DOUBLE) AS max_duration_whole_hours
+FROM trips
+"""
+
+TRIPS_ON_DAY_SQL = """
+SELECT count(*) FILTER (WHERE day(tpep_pickup_datetime) = 15) AS n_trips,
+       count(*) FILTER (WHERE day(tpep_pickup_datetime) = 15) * 100.0::DOUBLE / nullif(count(*), 0) AS pct
+FROM trips
+"""
+
+TOP_PICKUP_ZONES_SQL = """
+WITH c AS (
+  SELECT PULocationID AS pu_location_id, count(*) AS n_trips
+  FROM trips WHERE PULocationID IS NOT NULL GROUP BY 1
+), r AS (
+  SELECT (row_number() OVER (ORDER BY n_trips DESC, pu_location_id))::INTEGER AS rank, *
+  FROM c ORDER BY n_trips DESC, pu_location_id LIMIT 5
+)
+SELECT rank, pu_location_id, if(z.LocationID IS NULL, 'Unknown', z.Zone) AS zone, n_trips
+FROM r LEFT JOIN zones z ON r.pu_location_id = z.LocationID
+"""
+
+ZONE_COUNTS_UPSERT_SQL = """
+SELECT c.pu_location_id, if(z.LocationID IS NULL, 'Unknown', z.Zone) AS zone, c.n_trips
+FROM (SELECT PULocationID AS pu_location_id, count(*) AS n_trips FROM trips
+      WHERE PULocationID IS NOT NULL GROUP BY 1) c
+LEFT JOIN zones z ON c.pu_location_id = z.LocationID
+"""

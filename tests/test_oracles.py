@@ -3,7 +3,8 @@
 import pytest
 
 from cabstat import jobs
-from cabstat.plans import basics, calendar, durations, fares, quality, routes, zones
+from cabstat.plans import basics, calendar, durations, fares, ingest, layout, quality, routes, zones
+from cabstat.streaming import jobs as streaming
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
 
@@ -113,3 +114,36 @@ def test_session_time_zone_does_not_matter(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(actual, expected)
+
+
+WRITING_CASES = {
+    "trip_column_nulls": (jobs.trip_column_nulls, quality.TRIP_COLUMN_NULLS_SQL),
+    "zone_csv_load": (jobs.zone_csv_load, layout.ZONE_CSV_LOAD_SQL),
+    "parse_trip_lines": (jobs.parse_trip_lines, ingest.PARSED_TRIP_LINES_SQL),
+    "trip_line_rejects": (jobs.trip_line_rejects, ingest.REJECTED_TRIP_LINES_SQL),
+}
+
+STREAM_CASES = {
+    "stream_ingest_trips": (jobs.stream_ingest_trips, streaming.INGESTED_TRIPS_SQL),
+    "stream_trips_per_date": (jobs.stream_trips_per_date, streaming.TRIPS_PER_DATE_SQL),
+    "stream_longest_trip": (jobs.stream_longest_trip, streaming.LONGEST_TRIP_SQL),
+    "stream_trips_on_day": (jobs.stream_trips_on_day, streaming.TRIPS_ON_DAY_SQL),
+    "stream_top_pickup_zones": (jobs.stream_top_pickup_zones, streaming.TOP_PICKUP_ZONES_SQL),
+    "stream_zone_counts_upsert": (jobs.stream_zone_counts_upsert, streaming.ZONE_COUNTS_UPSERT_SQL),
+    "stream_ingest_trip_lines": (jobs.stream_ingest_trip_lines, ingest.PARSED_TRIP_LINES_SQL),
+}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(WRITING_CASES))
+def test_writing_jobs_match_sql(spark, tables, name):
+    job, sql = WRITING_CASES[name]
+    folder = tables_dir(tables)
+    assert_same_rows(job(spark, folder).collect(), duck(folder).sql(sql).fetchall())
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_results_match_sql(spark, name):
+    job, sql = STREAM_CASES[name]
+    folder = tables_dir("odd")
+    assert_same_rows(job(spark, folder).collect(), duck(folder).sql(sql).fetchall())
