@@ -1,6 +1,6 @@
 """Run one job over a tables folder and print its result.
 
-    python -m cabstat <job> <tables_dir> [--out DIR] [--show N]
+    python -m cabstat <job> <tables_dir> [--out DIR] [--show N] [--explain]
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit``
 settings (master, ``spark.checkpoint.dir``, memory) apply unchanged.
@@ -31,6 +31,7 @@ def main() -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="output folder for jobs that write")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan instead of rows")
     args = parser.parse_args()
     spark = SparkSession.builder.appName(f"cabstat-{args.job}").getOrCreate()
     job = known[args.job]
@@ -38,7 +39,10 @@ def main() -> None:
         df = job(spark, args.tables_dir, out_dir=args.out)
     else:
         df = job(spark, args.tables_dir)
-    df.show(args.show, truncate=False)
+    if args.explain:
+        df.explain(mode="formatted")
+    else:
+        df.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":
