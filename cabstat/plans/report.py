@@ -5,9 +5,10 @@
 3. find the longest trip in whole-second hours;
 4. find the rarest pickup zone by name.
 
-Parts 2 and 3 share one aggregation over a single scan; the file size and the rarest
-zone enter that same query as scalar subqueries, so the whole row either computes
-or the job fails - it never reports a partial answer.
+Parts 2-4 are computed from the rewritten copy. Parts 2 and 3 share one aggregation
+over a single scan; the file size and the rarest zone enter that same query as scalar
+subqueries, so the whole row either computes or the job fails - it never reports a
+partial answer.
 """
 
 from __future__ import annotations
@@ -28,10 +29,13 @@ def monthly_trip_report(
     spark: SparkSession, trips: DataFrame, zones: DataFrame, folder: str, n_files: int = 4
 ) -> DataFrame:
     rewrite_trips(trips, folder, n_files)
+    # The answers are computed from the rewritten copy, so they describe exactly the
+    # rows that were written, and its files split the scan evenly.
+    written = spark.read.parquet(folder)
     avg_mib = list_parquet_files(spark, folder).select(F.avg("bytes") / F.lit(float(MIB))).scalar()
-    rarest = least_frequent_zone(spark, trips, zones).select(F.struct("zone", "n_trips")).scalar()
+    rarest = least_frequent_zone(spark, written, zones).select(F.struct("zone", "n_trips")).scalar()
     day_trips = F.count_if(day_of_month(PICKUP) == F.lit(REPORT_DAY))
-    summary = trips.agg(
+    summary = written.agg(
         F.count(F.lit(1)).alias("n_rows"),
         avg_mib.alias("avg_mib"),
         day_trips.alias("n_trips_day_15"),
