@@ -8,7 +8,8 @@ twice or more are checkpointed. When that set is checked small it is broadcast,
 only candidate rows - those whose fingerprint repeats - are grouped exactly; all other
 rows are known to be unique without ever leaving their task. Fingerprint collisions
 only add candidates, which the exact grouping then separates, so results are exact.
-Without a checkpoint folder, or when the set is large, the plain exact grouping runs.
+Without a checkpoint folder, when the set is large, or when candidates are a large
+share of all rows, the plain exact grouping runs.
 """
 
 from __future__ import annotations
@@ -34,9 +35,14 @@ def fingerprint(df: DataFrame, columns: list[str]) -> Column:
     return F.xxhash64(*[_normalized(df, c) for c in columns])
 
 
+# Above this share of rows being candidates, filtering first saves too little and all
+# rows are grouped directly.
+MAX_CANDIDATE_SHARE = 0.25
+
+
 def repeated_fingerprints(df: DataFrame, columns: list[str]) -> DataFrame | None:
     """Checkpointed fingerprints that occur at least twice, or None when the set is
-    large or the session has no checkpoint folder."""
+    large, covers most rows, or the session has no checkpoint folder."""
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         return None
     repeated = (
@@ -44,12 +50,14 @@ def repeated_fingerprints(df: DataFrame, columns: list[str]) -> DataFrame | None
         .groupBy("_fp")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2)
-        .select("_fp")
         .checkpoint(eager=True)
     )
     if repeated.limit(MAX_BROADCAST_FINGERPRINTS + 1).count() > MAX_BROADCAST_FINGERPRINTS:
         return None
-    return repeated
+    candidates = repeated.select(F.sum("_n")).first()[0] or 0
+    if candidates > MAX_CANDIDATE_SHARE * df.count():
+        return None
+    return repeated.select("_fp")
 
 
 def candidate_rows(df: DataFrame, columns: list[str]) -> DataFrame | None:

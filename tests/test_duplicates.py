@@ -19,10 +19,20 @@ def test_copies_follow_grouping_equality(spark):
         (None, None, None),
         (None, None, None),
     ]
+    # Unique rows keep the repeats a small share, so the fingerprint pre-filter applies.
+    rows += [(100 + i, float(i), "u") for i in range(200)]
     df = spark.createDataFrame(rows, "k int, x double, s string")
+    assert duplicates.repeated_fingerprints(df, df.columns) is not None
     got = duplicates.records_with_copies(df).collect()
     plain = df.groupBy("k", "x", "s").agg(F.count(F.lit(1)).alias("n_copies")).where("n_copies >= 2").collect()
     assert_same_rows(got, plain)
     counts = sorted(r.n_copies for r in got)
     assert counts == [2, 2, 3]
     assert any(r.x is not None and math.isnan(r.x) for r in got)
+
+
+def test_mostly_repeated_rows_are_grouped_directly(spark):
+    df = spark.createDataFrame([(i % 3,) for i in range(30)], "k int")
+    assert duplicates.repeated_fingerprints(df, df.columns) is None
+    got = sorted(tuple(r) for r in duplicates.records_with_copies(df).collect())
+    assert got == [(0, 10), (1, 10), (2, 10)]
