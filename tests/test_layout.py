@@ -125,3 +125,15 @@ def test_replacing_only_delivered_dates(spark, scratch):
     assert report["2025-11-15"] == day.count()
     replaced = {r.pickup_date.isoformat(): r.n_rows for r in layout.rewrite_by_pickup_date(spark, day, out).collect()}
     assert replaced == {"2025-11-15": day.count()}
+
+
+def test_rebalanced_date_rewrite_keeps_every_row(spark, scratch):
+    trips = spark.read.parquet(f"{tables_dir('odd')}/trips.parquet").repartition(5)
+    out = f"{scratch}/rebalanced"
+    dated = trips.withColumn("pickup_date", trips["tpep_pickup_datetime"].cast("date"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_text(dated.hint("rebalance", "pickup_date"))
+    report = layout.rewrite_by_pickup_date(spark, trips, out, rebalance=True).collect()
+    assert sum(r.n_rows for r in report) == trips.count()
+    assert sum(r.n_files for r in report) == len(_part_files(out))
+    back = spark.read.parquet(out).drop("pickup_date")
+    assert_same_rows(back.select(*trips.columns).collect(), trips.collect())
