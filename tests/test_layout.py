@@ -137,3 +137,10 @@ def test_rebalanced_date_rewrite_keeps_every_row(spark, scratch):
     assert sum(r.n_files for r in report) == len(_part_files(out))
     back = spark.read.parquet(out).drop("pickup_date")
     assert_same_rows(back.select(*trips.columns).collect(), trips.collect())
+
+
+def test_file_count_for_a_target_size(spark):
+    path = f"{tables_dir('sf0.1')}/trips.parquet"
+    size = os.path.getsize(path)
+    assert layout.files_for_size(spark, path, target_mib=512) == 1
+    assert layout.files_for_size(spark, path, target_mib=1) == -(-size // 1048576)
