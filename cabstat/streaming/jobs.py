@@ -35,6 +35,8 @@ from cabstat.functions.time import (
 )
 from cabstat.operators.frequency import count_by, ranked_top_k, value_counts
 from cabstat.operators.lookup import ZoneLookup
+from cabstat.plans import calendar
+from cabstat.plans import zones as zone_plans
 from cabstat.plans.ingest import ACCEPTED, REJECTED, REJECT_COLUMNS, TYPED_COLUMNS, parse_trip_lines_frame
 from cabstat.schema import DROPOFF, LINE_NO, PICKUP, PU_LOCATION, SOURCE_FILE, TRIP_SCHEMA
 from cabstat.streaming.snapshots import SnapshotTable
@@ -316,23 +318,9 @@ SELECT count(*) AS n_trips,
 FROM trips
 """
 
-TRIPS_ON_DAY_SQL = """
-SELECT count(*) FILTER (WHERE day(tpep_pickup_datetime) = 15) AS n_trips,
-       count(*) FILTER (WHERE day(tpep_pickup_datetime) = 15) * 100.0::DOUBLE / nullif(count(*), 0) AS pct
-FROM trips
-"""
-
-TOP_PICKUP_ZONES_SQL = """
-WITH c AS (
-  SELECT PULocationID AS pu_location_id, count(*) AS n_trips
-  FROM trips WHERE PULocationID IS NOT NULL GROUP BY 1
-), r AS (
-  SELECT (row_number() OVER (ORDER BY n_trips DESC, pu_location_id))::INTEGER AS rank, *
-  FROM c ORDER BY n_trips DESC, pu_location_id LIMIT 5
-)
-SELECT rank, pu_location_id, if(z.LocationID IS NULL, 'Unknown', z.Zone) AS zone, n_trips
-FROM r LEFT JOIN zones z ON r.pu_location_id = z.LocationID
-"""
+# The running day-15 share and top zones end equal to their batch answers.
+TRIPS_ON_DAY_SQL = calendar.TRIPS_ON_DAY_SQL
+TOP_PICKUP_ZONES_SQL = zone_plans.TOP_PICKUP_ZONES_SQL
 
 ZONE_COUNTS_UPSERT_SQL = """
 SELECT c.pu_location_id, if(z.LocationID IS NULL, 'Unknown', z.Zone) AS zone, c.n_trips
