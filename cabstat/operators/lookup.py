@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from cabstat.schema import BOROUGH, LOCATION_ID, ZONE
 
-# Largest lookup, in rows, shipped whole to every task. The lookup is projected to the
-# id and at most two short strings first, so this stays well under a few tens of MiB.
+# Largest lookup shipped whole to every task: rows, and bytes of the id plus the zone
+# name and borough (the most any join projects). Both are checked, because names are
+# free text.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -28,9 +30,20 @@ class ZoneLookup:
     broadcast: bool
 
     @classmethod
-    def of(cls, zones: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "ZoneLookup":
-        small = zones.select(LOCATION_ID).limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-        return cls(zones, small)
+    def of(
+        cls,
+        zones: DataFrame,
+        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    ) -> "ZoneLookup":
+        """Check the lookup's size once: at most ``max_broadcast_rows + 1`` rows are read."""
+        width = F.lit(8) + F.coalesce(F.octet_length(ZONE), F.lit(0)) + F.coalesce(F.octet_length(BOROUGH), F.lit(0))
+        rows, size = (
+            zones.limit(max_broadcast_rows + 1)
+            .agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0)))
+            .first()
+        )
+        return cls(zones, rows <= max_broadcast_rows and size <= max_broadcast_bytes)
 
     def side(self, *columns: Column) -> DataFrame:
         """A projection of the lookup to join against, broadcast when it was checked small."""

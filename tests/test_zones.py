@@ -72,3 +72,9 @@ def test_lookup_too_large_to_broadcast_falls_back_to_a_shuffle_join(spark):
     top = {r.pu_location_id: r.zone for r in zone_plans.top_pickup_zones(t, lookup).collect()}
     assert top == {1: "one", 3: "three"}
     assert ZoneLookup.of(z).broadcast
+
+
+def test_lookup_with_oversized_names_is_not_broadcast(spark):
+    z = zones(spark, [(1, "B", "x" * 5000, "s"), (2, "B", "y", "s")])
+    assert not ZoneLookup.of(z, max_broadcast_bytes=4096).broadcast
+    assert ZoneLookup.of(z).broadcast
