@@ -7,8 +7,9 @@ already processed is never read again. With ``available_now=False`` the query ke
 running (see ``spark.streams.active``) with a one-minute trigger, and the returned
 DataFrame reads what has been committed so far. Results:
 
-* ingest jobs append to Parquet file sinks, whose commit log makes each batch's
-  files visible exactly once;
+* trip ingest appends to a Parquet file sink, whose commit log makes each batch's
+  files visible exactly once; the feed ingest writes each batch to its own folder of
+  a typed trips table and a quarantine table, rewritten whole if the batch replays;
 * running counts keep their state in Spark's state store and write the complete,
   small result of each batch as a ``SnapshotTable`` version;
 * the location upsert adds each batch's counts to the previous version of its
@@ -94,42 +95,57 @@ def ingest_trips(spark: SparkSession, folders: StreamFolders, available_now: boo
 
 
 def ingest_trip_lines(spark: SparkSession, folders: StreamFolders, available_now: bool = True) -> str:
-    """Parse arriving raw trip lines into accepted rows and a quarantine, each line once.
+    """Parse arriving raw trip lines into a typed trips table and a quarantine table.
 
     Repeat deliveries are dropped against every line key seen so far, kept in the
-    state store (configure the RocksDB state store provider for large feeds). The
-    sink is partitioned by ``status``; read it with ``accepted_trip_lines`` and
-    ``rejected_trip_lines``.
+    state store (configure the RocksDB state store provider for large feeds). Each
+    micro-batch is parsed once, held for the batch only, and written to both tables
+    as their ``batch_id=N`` folder with overwrite: a batch replayed after a failure
+    rewrites its folders, so no line is appended twice. Read the tables with
+    ``accepted_trip_lines`` and ``rejected_trip_lines``.
     """
     lines = trip_line_stream(spark, folders.landing_dir, folders.glob, folders.max_files_per_trigger)
     parsed = parse_trip_lines_frame(lines.dropDuplicates([SOURCE_FILE, LINE_NO]))
-    writer = (
-        parsed.writeStream.format("parquet")
-        .option("checkpointLocation", folders.checkpoint_dir)
-        .option("path", folders.sink_dir)
-        .partitionBy("status")
-        .outputMode("append")
-    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            good = batch.where(F.col("status") == ACCEPTED).select(*TYPED_COLUMNS)
+            bad = batch.where(F.col("status") == REJECTED).select(*REJECT_COLUMNS)
+            good.write.mode("overwrite").parquet(f"{_accepted_dir(folders.sink_dir)}/batch_id={batch_id}")
+            bad.write.mode("overwrite").parquet(f"{_rejected_dir(folders.sink_dir)}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = parsed.writeStream.option("checkpointLocation", folders.checkpoint_dir).foreachBatch(write_batch)
     _run(writer, available_now)
     return folders.sink_dir
 
 
-_PARSED_LINES = (
+def _accepted_dir(sink_dir: str) -> str:
+    return f"{sink_dir.rstrip('/')}/accepted"
+
+
+def _rejected_dir(sink_dir: str) -> str:
+    return f"{sink_dir.rstrip('/')}/rejected"
+
+
+_ACCEPTED_LINES = (
     "source_file string, line_no bigint, VendorID int, tpep_pickup_datetime timestamp_ntz, "
     "tpep_dropoff_datetime timestamp_ntz, passenger_count bigint, trip_distance double, "
-    "PULocationID int, DOLocationID int, payment_type bigint, fare_amount double, "
-    "total_amount double, bad_column string, raw_value string, status string"
+    "PULocationID int, DOLocationID int, payment_type bigint, fare_amount double, total_amount double"
 )
+_REJECTED_LINES = "source_file string, line_no bigint, bad_column string, raw_value string"
 
 
 def accepted_trip_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
-    lines = _read_sink(spark, sink_dir, _PARSED_LINES)
-    return lines.where(F.col("status") == ACCEPTED).select(*TYPED_COLUMNS)
+    """The typed trips parsed from accepted lines, over every batch written."""
+    return _read_sink(spark, _accepted_dir(sink_dir), _ACCEPTED_LINES).select(*TYPED_COLUMNS)
 
 
 def rejected_trip_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
-    lines = _read_sink(spark, sink_dir, _PARSED_LINES)
-    return lines.where(F.col("status") == REJECTED).select(*REJECT_COLUMNS)
+    """The quarantined lines, over every batch written."""
+    return _read_sink(spark, _rejected_dir(sink_dir), _REJECTED_LINES).select(*REJECT_COLUMNS)
 
 
 # --- running results as snapshots --------------------------------------------------
