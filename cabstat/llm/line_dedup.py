@@ -117,6 +117,12 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     change[span["first_line"]] += 1
                     change[span["last_line"] + 1] -= 1
                 drop = np.cumsum(change)[:-1] > 0
+                filled = np.array([not line.isspace() and line != "" for line in lines])
+                at = np.flatnonzero(filled)
+                blank = np.flatnonzero(~filled)
+                after = np.searchsorted(at, blank)
+                enclosed = (after > 0) & (after < len(at))
+                drop[blank[enclosed]] = drop[at[after[enclosed] - 1]] & drop[at[after[enclosed]]]
                 gone = int(drop.sum())
                 text = "\n".join(line for line, out in zip(lines, drop) if not out)
             texts.append(text)
@@ -131,8 +137,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     A passage is a run of whole lines with at least ``min_words`` words in all that occurs
     more than once, in one document or in several. Its first copy stays. White space
-    within a line makes no difference, and blank lines inside a removed passage go with
-    it. Every row is returned with all its columns, also one whose text is now empty;
+    within a line makes no difference, and blank lines between removed lines go too. Every row is returned with all its columns, also one whose text is now empty;
     null texts and rows with a null doc_id stay as they are. Rows that repeat a doc_id
     count as one document each, and if they hold the first copy, all keep it.
     """
