@@ -2,9 +2,10 @@
 
 Rows are range-partitioned on their normalised text by sampled splitters and sorted, so
 equal texts are neighbours, and a run of neighbours that compare equal in full is a group.
-The sort key carries a small salt after the text: a text that fills a third of the table
-is then cut into many runs, which go to different tasks, and only one line a run, with the
-text's SHA-256 digest, is merged across runs.
+Splitters hold a text's first bytes and its SHA-256 digest, which keeps the sample small
+however long the texts are. They also hold a small salt: a text that fills a third of the
+table is cut into many runs, which go to different tasks, and only one line a run is
+merged across runs, by digest.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from cabstat.llm.store import stored
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 RUNS_PER_TEXT = 64
+PREFIX = 32
 
 
 def ascii_lower(text: Column) -> Column:
@@ -38,11 +40,13 @@ def exact_groups(docs: DataFrame, keep: str = "largest") -> DataFrame:
     best = {"largest": F.max, "smallest": F.min}[keep]
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(RUNS_PER_TEXT))
     rows = docs.select(F.col("doc_id"), ascii_lower(F.col("text")).alias("content"), salt.alias("salt"))
-    run = Window.partitionBy("content", "salt")
+    rows = rows.withColumns({"prefix": F.left("content", F.lit(PREFIX)), "text_sha256": F.sha2("content", 256)})
+    splitters = ["prefix", "text_sha256", "salt"]
+    run = Window.partitionBy(*splitters, "content")
     first = F.row_number().over(run.orderBy("doc_id")) == 1
-    sorted_rows = rows.repartitionByRange("content", "salt").select(
+    sorted_rows = rows.repartitionByRange(*splitters).select(
         "doc_id",
-        F.sha2("content", 256).alias("text_sha256"),
+        "text_sha256",
         F.when(first, F.struct(best("doc_id").over(run).alias("doc_id"), F.count(F.lit(1)).over(run).alias("n"))).alias("run"),
     )
     sorted_rows = stored(sorted_rows, "sorted-contents")
@@ -51,6 +55,7 @@ def exact_groups(docs: DataFrame, keep: str = "largest") -> DataFrame:
         .groupBy("text_sha256")
         .agg(best("run.doc_id").alias("keep_id"), F.sum("run.n").alias("group_size"))
     )
-    return sorted_rows.join(groups, "text_sha256").select(
+    # Read from a table, the groups are shuffled like the rows, and Spark can split a hot one.
+    return sorted_rows.join(stored(groups, "equal-texts"), "text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
