@@ -11,7 +11,8 @@ from cabstat.llm.store import stored
 def _star(links: DataFrame) -> DataFrame:
     """Each node's neighbours, linked to the smallest id around that node instead."""
     around = links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return links.join(around, "a")
+    # Read from a table, it is shuffled like the links, and Spark can split a node with many.
+    return links.join(stored(around, "least-neighbours"), "a")
 
 
 def components(links: DataFrame) -> DataFrame:
