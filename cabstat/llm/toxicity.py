@@ -280,8 +280,11 @@ def toxic_spans(docs: DataFrame, labels: DataFrame, learn_from: Column, max_labe
     share = max_labelled / max(max_labelled, known.count())
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    # At most about max_labelled ids, so they can be broadcast and the texts stay in place.
+    texts = rows.join(F.broadcast(known), "doc_id")
+    once = texts.groupBy(F.md5("text"), "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     # Each text once: the words of a much copied document are not common for that.
-    model = fit(stored(rows.join(known, "doc_id").dropDuplicates(["text"]), "labelled-texts"))
+    model = fit(stored(texts.join(F.broadcast(once), "doc_id", "left_semi"), "labelled-texts"))
     if model is None:
         return rows.select("doc_id", F.lit(0.0).alias("score"), F.expr(f"cast(array() as {SPANS})").alias("spans"))
 
