@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Spark type each kind of field is parsed to, with the layout it must match.
 FIELD_KINDS = {

@@ -9,6 +9,8 @@ Run one from the command line with ``python -m cabstat <job> <tables_dir>``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstat.operators.lookup import ZoneLookup
@@ -292,8 +294,8 @@ def approx_top_pickup_locations(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 # --- streaming ---------------------------------------------------------------------
-# The stream jobs read the table file(s) named ``<table>.parquet`` in ``tables_dir`` as
-# their landing folder, keep progress and results under a fresh shared folder, process
+# The stream jobs take the table ``<table>.parquet`` in ``tables_dir``, one file or a folder
+# of files, as their landing folder, keep progress and results under a fresh shared folder, process
 # everything available and stop. For a live feed, call ``cabstat.streaming.jobs`` with
 # the feed's landing folder and ``available_now=False``.
 
@@ -302,11 +304,14 @@ def _stream_folders(
     spark: SparkSession, job: str, tables_dir: str, table: str, out_dir: str | None
 ) -> "streaming_jobs.StreamFolders":
     base = _out(spark, job, out_dir)
+    path = table_path(tables_dir, table)
+    files = spark.read.parquet(path).inputFiles()  # raises if there is nothing to read
+    one_file = len(files) == 1 and re.search(rf"(?<!/{table}\.parquet)/{table}\.parquet$", files[0])
     return streaming_jobs.StreamFolders(
-        landing_dir=tables_dir,
+        landing_dir=tables_dir if one_file else path,
         checkpoint_dir=f"{base}/checkpoint",
         sink_dir=f"{base}/sink",
-        glob=f"{table}.parquet",
+        glob=f"{table}.parquet" if one_file else "*",
     )
 
 

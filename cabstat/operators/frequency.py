@@ -22,14 +22,18 @@ def value_counts(df: DataFrame, key: str, alias: str, name: str = "n_trips") ->
     return count_by(df.where(F.col(key).isNotNull()), F.col(key).alias(alias), name=name)
 
 
-def with_share(counts: DataFrame, n: str = "n_trips", out: str = "pct") -> DataFrame:
+def with_share(
+    counts: DataFrame, n: str = "n_trips", out: str = "pct", of: DataFrame | None = None
+) -> DataFrame:
     """Add ``out`` = 100 * n / (sum of n over all rows of ``counts``).
 
     The total is a scalar subquery over the aggregated table; at run time it reuses
     the aggregation's shuffle, so the input is scanned once, and each partition of
-    ``counts`` divides its own rows - no task ever holds every group.
+    ``counts`` divides its own rows - no task ever holds every group. If ``counts`` holds
+    other aggregates, that shuffle can't be reused; then pass ``of``, the rows counted,
+    whose number is read from the files' footers.
     """
-    total = counts.select(F.sum(F.col(n))).scalar()
+    total = (counts.select(F.sum(F.col(n))) if of is None else of.select(F.count(F.lit(1)))).scalar()
     return counts.withColumn(out, F.try_divide(F.col(n) * F.lit(100.0), total))
 
 

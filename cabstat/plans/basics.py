@@ -63,8 +63,9 @@ ALL_ZONES_SQL = "SELECT * FROM zones"
 
 
 ZONE_PICKUP_COUNTS_SPARK_SQL = """
-SELECT z.Zone AS zone, count(*) AS n_trips
-FROM yellow_trips t JOIN zones z ON t.PULocationID = z.LocationID
+SELECT z.Zone AS zone, sum(t.n) AS n_trips
+FROM (SELECT PULocationID, count(*) AS n FROM yellow_trips GROUP BY PULocationID) t
+JOIN zones z ON t.PULocationID = z.LocationID
 GROUP BY z.Zone
 """
 

@@ -241,7 +241,7 @@ def highest_fare_trip(trips: DataFrame) -> DataFrame:
         F.col(FARE).desc(),
         F.col(PICKUP).asc(),
         F.col(DROPOFF).asc_nulls_last(),
-        F.col(PU_LOCATION).asc(),
+        F.col(PU_LOCATION).asc_nulls_last(),
     ]
     return first_rows(fares, order)
 
@@ -249,7 +249,7 @@ def highest_fare_trip(trips: DataFrame) -> DataFrame:
 HIGHEST_FARE_TRIP_SQL = """
 SELECT * FROM trips
 WHERE fare_amount IS NOT NULL AND NOT isnan(fare_amount)
-ORDER BY fare_amount DESC, tpep_pickup_datetime, tpep_dropoff_datetime NULLS LAST, PULocationID NULLS FIRST
+ORDER BY fare_amount DESC, tpep_pickup_datetime, tpep_dropoff_datetime NULLS LAST, PULocationID NULLS LAST
 LIMIT 1
 """
 
@@ -259,7 +259,7 @@ def vendor_trip_counts(trips: DataFrame) -> DataFrame:
     per_vendor = trips.groupBy(F.col(VENDOR).alias("vendor_id")).agg(
         F.count(F.lit(1)).alias("n_trips"), F.max(_exact_hours()).alias("max_duration_hours")
     )
-    return with_share(per_vendor).select("vendor_id", "n_trips", "pct", "max_duration_hours")
+    return with_share(per_vendor, of=trips).select("vendor_id", "n_trips", "pct", "max_duration_hours")
 
 
 VENDOR_TRIP_COUNTS_SQL = """

@@ -13,20 +13,22 @@ def payment_type_summary(trips: DataFrame) -> DataFrame:
     """Per payment type: trips, share, fare and tip totals, and voided (negative total) trips.
 
     One aggregation over a single scan; a null payment type is a group of its own.
-    Sums are rounded to cents so they do not depend on the order rows were added in.
+    Money is summed as decimals of whole cents, so sums are exact and do not depend on the
+    order of the rows; NaN amounts are left out.
     """
+    dollars = lambda name: F.sum(F.col(name).try_cast("decimal(18,2)")).cast("double")
     per_type = trips.groupBy(F.col("payment_type")).agg(
         F.count(F.lit(1)).alias("n_trips"),
-        F.round(F.sum(F.col(FARE)), 2).alias("fare_total"),
-        F.round(F.sum(F.col("tip_amount")), 2).alias("tip_total"),
+        dollars(FARE).alias("fare_total"),
+        dollars("tip_amount").alias("tip_total"),
         F.count_if(F.col(TOTAL) < F.lit(0)).alias("n_voided"),
     )
-    return with_share(per_type).select("payment_type", "n_trips", "pct", "fare_total", "tip_total", "n_voided")
+    return with_share(per_type, of=trips).select("payment_type", "n_trips", "pct", "fare_total", "tip_total", "n_voided")
 
 
 PAYMENT_TYPE_SUMMARY_SQL = """
 SELECT payment_type, count(*) AS n_trips, count(*) * 100.0::DOUBLE / sum(count(*)) OVER () AS pct,
-       round(sum(fare_amount), 2) AS fare_total, round(sum(tip_amount), 2) AS tip_total,
+       sum(TRY_CAST(fare_amount AS DECIMAL(18,2)))::DOUBLE AS fare_total, sum(TRY_CAST(tip_amount AS DECIMAL(18,2)))::DOUBLE AS tip_total,
        count(*) FILTER (WHERE total_amount < 0) AS n_voided
 FROM trips GROUP BY 1
 """

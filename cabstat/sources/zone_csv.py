@@ -70,6 +70,8 @@ def read_zone_csv(spark: SparkSession, path: str, null_value: str | None = None)
         .option("inferSchema", "true")
         .option("multiLine", "true")
         .option("encoding", "UTF-8")
+        # Quotes are doubled inside quotes, and a backslash is a character like any other.
+        .option("escape", '"')
     )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)

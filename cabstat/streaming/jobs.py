@@ -52,7 +52,7 @@ class StreamFolders:
     checkpoint_dir: str
     sink_dir: str
     glob: str = "*.parquet"
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 1000
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:

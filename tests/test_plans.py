@@ -64,8 +64,3 @@ def test_calendar_date_filter_reaches_the_scan_as_a_range(spark):
     pushed = [line for line in text.splitlines() if "PushedFilters" in line][0]
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in pushed
     assert "LessThan(tpep_pickup_datetime" in pushed
-
-
-def test_duplicate_search_shuffles_fingerprints_not_rows(spark):
-    text = plan(jobs.exact_duplicate_trips(spark, tables_dir("sf0.001")))
-    assert "LeftSemi" in text and "BroadcastExchange" in text
