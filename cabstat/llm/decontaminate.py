@@ -23,8 +23,8 @@ WIDTH = 5
 CONTAINMENT = 0.8
 #: (largest number of shingles, sketch size, sketch hits that make a candidate) of each
 #: partition. A document with 80 % of an item misses so many of a sketch with a probability
-#: under one in 100,000. None: the whole item, judged exactly.
-PARTITIONS = ((24, None, None), (96, 24, 11), (None, 32, 16))
+#: under one in a million. None: the whole item, judged exactly.
+PARTITIONS = ((24, None, None), (96, 24, 9), (None, 32, 13))
 BROADCAST_ROWS = 1_000_000
 
 
