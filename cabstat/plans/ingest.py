@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstat.functions.parse import FIELD_KINDS, field_is_bad, parse_field
-from cabstat.schema import LINE_NO, PICKUP, SOURCE_FILE
+from cabstat.schema import TRIP_LINE_SCHEMA, LINE_NO, PICKUP, SOURCE_FILE
 
 # Parsed type of each raw field, in table column order (the order bad fields are named in).
 FIELD_TYPES = {
@@ -90,14 +90,20 @@ def write_parsed_lines(lines: DataFrame, folder: str) -> str:
     return folder
 
 
+def _parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``write_parsed_lines`` wrote; with a known schema, as no lines leave no file."""
+    schema = parse_trip_lines_frame(spark.createDataFrame([], TRIP_LINE_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(folder)
+
+
 def accepted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The typed trips parsed from accepted lines."""
-    return spark.read.parquet(folder).where(F.col("status") == ACCEPTED).select(*TYPED_COLUMNS)
+    return _parsed_lines(spark, folder).where(F.col("status") == ACCEPTED).select(*TYPED_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined lines with their first bad field and its raw text."""
-    return spark.read.parquet(folder).where(F.col("status") == REJECTED).select(*REJECT_COLUMNS)
+    return _parsed_lines(spark, folder).where(F.col("status") == REJECTED).select(*REJECT_COLUMNS)
 
 
 # DuckDB types matching the parsed Spark types, for the SQL statement of the rules.

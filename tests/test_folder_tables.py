@@ -48,3 +48,10 @@ def test_fields_that_end_in_a_line_break_are_bad(spark):
     rows = spark.createDataFrame([("12\r", "9.50\n", "2025-11-15 10:00:00\r"), ("12", "9.50", "2025-11-15 10:00:00")], "i string, d string, t string")
     parsed = rows.select(parse_field(rows.i, "int"), parse_field(rows.d, "double"), parse_field(rows.t, "timestamp_ntz")).collect()
     assert [sum(v is not None for v in r) for r in parsed] == [0, 3]
+
+
+def test_empty_tables_give_empty_results(spark, scratch):
+    for name in ("trips", "trip_lines"):
+        spark.read.parquet(f"{tables_dir('sf0.001')}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.rewrite_by_pickup_date, jobs.parse_trip_lines, jobs.trip_line_rejects):
+        assert job(spark, scratch).count() == 0
