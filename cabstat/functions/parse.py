@@ -10,9 +10,8 @@ Rules, applied after trimming leading and trailing spaces (an empty field is nul
 
 The layout is checked with an anchored regular expression first, because Spark's own
 casts are lenient (they accept ``T`` separators, surrounding spaces and other digits);
-the cast then checks range and calendar validity and yields null when it fails. Each
-parser returns the typed value, or null for a null field; ``field_is_bad`` says whether
-a non-null field failed.
+the cast then checks range and calendar validity and yields null when it fails. A field
+is bad when its cleaned text is not null but its typed value is.
 """
 
 from __future__ import annotations
@@ -39,15 +38,7 @@ def cleaned(raw: Column) -> Column:
     return F.when(text == F.lit(""), F.lit(None).cast("string")).otherwise(text)
 
 
-def parse_field(raw: Column, kind: str) -> Column:
-    """Typed value of a raw text field, null when the field is null or fails to parse."""
+def parse_clean(text: Column, kind: str) -> Column:
+    """Typed value of an already ``cleaned`` field, null when it is null or fails to parse."""
     spark_type, pattern = FIELD_KINDS[kind]
-    text = cleaned(raw)
-    return F.when(text.rlike(pattern), text.try_cast(spark_type)).otherwise(
-        F.lit(None).cast(spark_type)
-    )
-
-
-def field_is_bad(raw: Column, parsed: Column) -> Column:
-    """True when the trimmed field holds text but did not parse."""
-    return cleaned(raw).isNotNull() & parsed.isNull()
+    return F.when(text.rlike(pattern), text.try_cast(spark_type))

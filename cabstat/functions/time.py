@@ -8,6 +8,8 @@ built-in Spark expressions and stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +17,25 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def wall_clock(moment: dt.date) -> Column:
+    """A date (its midnight) or a naive datetime as a ``TIMESTAMP_NTZ`` literal."""
+    return F.expr(f"TIMESTAMP_NTZ'{moment.isoformat()}'")
+
+
+def month_bounds(month: str) -> tuple[dt.date, dt.date]:
+    """First day of a ``yyyy-MM`` month and of the month after it."""
+    first = dt.date.fromisoformat(f"{month}-01")
+    return first, (first + dt.timedelta(days=31)).replace(day=1)
+
+
+def in_month(ts: Column | str, month: str) -> Column:
+    """Whether a wall-clock time lies in a ``yyyy-MM`` month, as a range a scan can prune by."""
+    first, after = month_bounds(month)
+    return (_col(ts) >= wall_clock(first)) & (_col(ts) < wall_clock(after))
+
+
 def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return wall_clock(dt.date(1970, 1, 1))
 
 
 def _col(c: Column | str) -> Column:
@@ -33,6 +52,11 @@ def epoch_micros(ts: Column | str) -> Column:
     return micros_between(_epoch(), ts)
 
 
+def start_of(ts: Column | str, micros: int) -> Column:
+    """The wall-clock time cut down to a whole number of ``micros`` (an hour, a minute)."""
+    return F.timestamp_add("MICROSECOND", -F.pmod(epoch_micros(ts), F.lit(micros)), _col(ts))
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since the epoch, fractions dropped toward earlier time (floor)."""
     micros = epoch_micros(ts)

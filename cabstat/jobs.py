@@ -14,8 +14,13 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstat.operators.lookup import ZoneLookup
-from cabstat.plans import approx, basics, calendar, durations, fares, ingest, layout, quality, report, routes, zones
+from cabstat.plans import (
+    approx, basics, calendar, cleaning, demand, durations, fares, feed, forecast, ingest, layout, outliers, quality,
+    report, routes, zones,
+)
+from cabstat.schema import ZONE_SCHEMA
 from cabstat.sources.tables import TRIPS, ZONES, read_trip_lines, read_trips, read_zones, table_path
+from cabstat.sources.zone_csv import read_zone_csv, write_zone_csv
 from cabstat.streaming import jobs as streaming_jobs
 from cabstat.workspace import run_folder
 
@@ -62,13 +67,61 @@ def monthly_trip_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def parse_trip_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    folder = ingest.write_parsed_lines(read_trip_lines(spark, tables_dir), _out(spark, "trip_lines", out_dir))
-    return ingest.accepted_lines(spark, folder)
+    """Writes both tables, ``trips`` and ``quarantine``, and returns the first."""
+    folder = _out(spark, "trip_lines", out_dir)
+    lines = read_trip_lines(spark, tables_dir)
+    ingest.write_quarantine(lines, f"{folder}/quarantine")
+    return spark.read.parquet(ingest.write_trip_table(lines, f"{folder}/trips"))
 
 
 def trip_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    folder = ingest.write_parsed_lines(read_trip_lines(spark, tables_dir), _out(spark, "trip_lines", out_dir))
-    return ingest.rejected_lines(spark, folder)
+    folder = _out(spark, "trip_line_rejects", out_dir)
+    return spark.read.parquet(ingest.write_quarantine(read_trip_lines(spark, tables_dir), folder))
+
+
+def late_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.late_trip_lines(read_trip_lines(spark, tables_dir))
+
+
+def merge_feed_into_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = _out(spark, "merged_trips", out_dir)
+    merged = feed.merge_feed(read_trips(spark, tables_dir), read_trip_lines(spark, tables_dir))
+    merged.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def raw_files_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    csv = write_zone_csv(read_zones(spark, tables_dir), _out(spark, "zone_csv", out_dir))
+    return report.raw_files_report(read_trip_lines(spark, tables_dir), read_zone_csv(spark, csv, schema=ZONE_SCHEMA))
+
+
+# --- cleaning, demand and forecasts ------------------------------------------------
+
+
+def clean_month_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = _out(spark, "clean_month_trips", out_dir)
+    return cleaning.write_clean_month(read_trips(spark, tables_dir), _lookup(spark, tables_dir), folder)
+
+
+def fare_per_mile_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outliers.fare_per_mile_outliers(read_trips(spark, tables_dir))
+
+
+def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fares.monthly_zone_revenue(read_trips(spark, tables_dir), _lookup(spark, tables_dir))
+
+
+def trips_under_way_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.trips_under_way_per_date(read_trips(spark, tables_dir))
+
+
+def zone_hour_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.zone_hour_demand(read_trips(spark, tables_dir), read_zones(spark, tables_dir))
+
+
+def trip_duration_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = _out(spark, "duration_model", out_dir)
+    return forecast.last_week_forecast(read_trips(spark, tables_dir), folder)
 
 
 # --- calendar ----------------------------------------------------------------------

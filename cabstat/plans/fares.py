@@ -1,4 +1,4 @@
-"""Money per payment type, including voided trips that carry negative amounts."""
+"""Money per payment type and per zone, including voided trips that carry negative amounts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstat.operators.frequency import with_share
-from cabstat.schema import FARE, TOTAL
+from cabstat.operators.lookup import ZoneLookup
+from cabstat.schema import FARE, PICKUP, PU_LOCATION, TOTAL
 
 
 def payment_type_summary(trips: DataFrame) -> DataFrame:
@@ -32,3 +33,37 @@ SELECT payment_type, count(*) AS n_trips, count(*) * 100.0::DOUBLE / sum(count(*
        count(*) FILTER (WHERE total_amount < 0) AS n_voided
 FROM trips GROUP BY 1
 """
+
+
+MONEY_COLUMNS = [
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+    "congestion_surcharge", "Airport_fee", "cbd_congestion_fee", "total_amount",
+]
+
+
+def monthly_zone_revenue(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
+    """Trips and exact totals of all money columns per pickup month and zone id.
+
+    Amounts are rounded to the cent and added as decimals; null, NaN and infinite ones add
+    nothing. Trips without a pickup id are a group of their own in each month. Trips are
+    added up before the zone names are joined.
+    """
+    cents = "decimal(28,2)"
+    totals = {c: F.coalesce(F.sum(F.col(c).try_cast(cents)), F.lit(0)).cast(cents).alias(c) for c in MONEY_COLUMNS}
+    per_zone = trips.groupBy(
+        F.trunc(F.to_date(PICKUP), "month").alias("revenue_month"), F.col(PU_LOCATION).alias("pu_location_id")
+    ).agg(F.count(F.lit(1)).alias("n_trips"), *totals.values())
+    named = lookup.attach(per_zone, "pu_location_id", zone_as="zone", missing_zone="Unknown")
+    return named.select("revenue_month", "pu_location_id", "zone", "n_trips", *MONEY_COLUMNS)
+
+
+_SQL_TOTALS = ", ".join(
+    f"coalesce(sum(TRY_CAST({c} AS DECIMAL(28,2))), 0)::DECIMAL(28,2) AS {c}" for c in MONEY_COLUMNS
+)
+MONTHLY_ZONE_REVENUE_SQL = f"""
+SELECT revenue_month, pu_location_id, if(z.LocationID IS NULL, 'Unknown', z.Zone) AS zone, t.* EXCLUDE (revenue_month, pu_location_id)
+FROM (SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS revenue_month, PULocationID AS pu_location_id,
+             count(*) AS n_trips, {_SQL_TOTALS}
+      FROM trips GROUP BY 1, 2) t
+LEFT JOIN zones z ON pu_location_id = z.LocationID
+"""

@@ -6,19 +6,17 @@ quarantined with the first failing field, in table column order, and that field'
 text exactly as received. A line delivered twice (same ``source_file`` and
 ``line_no``, identical content) is kept once.
 
-One pass does all of it: lines are de-duplicated on their key, parsed once, and
-written as one Parquet dataset partitioned by ``status`` (``accepted`` /
-``rejected``), so the good rows and the quarantine sit side by side and each is read
-back by partition pruning.
+Accepted and rejected lines go to two tables, each written in a pass of its own over the
+feed: only the rows of that table are shuffled, and nothing is cached between the passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstat.functions.parse import FIELD_KINDS, field_is_bad, parse_field
-from cabstat.schema import TRIP_LINE_SCHEMA, LINE_NO, PICKUP, SOURCE_FILE
+from cabstat.functions.parse import FIELD_KINDS, cleaned, parse_clean
+from cabstat.schema import DROPOFF, LINE_NO, PICKUP, SOURCE_FILE
 
 # Parsed type of each raw field, in table column order (the order bad fields are named in).
 FIELD_TYPES = {
@@ -34,76 +32,71 @@ FIELD_TYPES = {
     "total_amount": "double",
 }
 
-ACCEPTED = "accepted"
-REJECTED = "rejected"
 TYPED_COLUMNS = [SOURCE_FILE, LINE_NO, *FIELD_TYPES]
 REJECT_COLUMNS = [SOURCE_FILE, LINE_NO, "bad_column", "raw_value"]
 
 
-def _first_failure(parsed: dict[str, Column]) -> tuple[Column, Column]:
-    """(name, raw text) of the first failing field, or nulls when every field is good."""
-    name: Column | None = None
-    raw: Column | None = None
-    for field in FIELD_TYPES:
-        if field == PICKUP:
-            failed = parsed[field].isNull()
-        else:
-            failed = field_is_bad(F.col(field), parsed[field])
-        name = F.when(failed, F.lit(field)) if name is None else name.when(failed, F.lit(field))
-        raw = F.when(failed, F.col(field)) if raw is None else raw.when(failed, F.col(field))
-    return name, raw
-
-
-def parse_trip_lines_frame(lines: DataFrame) -> DataFrame:
-    """Parse already de-duplicated lines: typed fields, ``bad_column``, ``raw_value``, ``status``."""
-    parsed = {field: parse_field(F.col(field), kind) for field, kind in FIELD_TYPES.items()}
-    bad_column, raw_value = _first_failure(parsed)
-    return lines.select(
-        F.col(SOURCE_FILE),
-        F.col(LINE_NO),
-        *[parsed[field].alias(field) for field in FIELD_TYPES],
-        bad_column.alias("bad_column"),
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its typed fields, and ``bad_column`` and ``raw_value`` (null for good lines).
+
+    Each step is a projection of its own, so no field is trimmed or parsed twice.
+    """
+    clean = lines.select("*", *[cleaned(F.col(field)).alias(f"_clean_{field}") for field in FIELD_TYPES])
+    parsed = clean.select(
+        "*", *[parse_clean(F.col(f"_clean_{field}"), kind).alias(f"_typed_{field}") for field, kind in FIELD_TYPES.items()]
+    )
+    failed = {
+        field: F.col(f"_typed_{field}").isNull()
+        & (F.lit(True) if field == PICKUP else F.col(f"_clean_{field}").isNotNull())
+        for field in FIELD_TYPES
+    }
+    judged = parsed.select("*", F.coalesce(*[F.when(bad, F.lit(field)) for field, bad in failed.items()]).alias("bad_column"))
+    raw_value = F.coalesce(*[F.when(F.col("bad_column") == field, F.col(field)) for field in FIELD_TYPES])
+    return judged.select(
+        SOURCE_FILE,
+        LINE_NO,
+        *[F.col(f"_typed_{field}").alias(field) for field in FIELD_TYPES],
+        "bad_column",
         raw_value.alias("raw_value"),
-    ).withColumn(
-        "status", F.when(F.col("bad_column").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each delivered line once: repeat deliveries share their key and content.
+def good_trips(lines: DataFrame) -> DataFrame:
+    """The typed trips of all accepted lines, each delivered line once.
 
-    One shuffle on the line key; a key holds at most a few copies, so no task gets a
-    hot key.
+    Repeat deliveries are identical, so they are removed as equal rows, after parsing,
+    when a row is smaller than its text.
     """
-    return lines.dropDuplicates([SOURCE_FILE, LINE_NO])
+    return parse_lines(lines).where("bad_column IS NULL").select(*TYPED_COLUMNS).distinct()
 
 
-def write_parsed_lines(lines: DataFrame, folder: str) -> str:
-    """De-duplicate, parse and write accepted and rejected lines under ``folder``."""
-    (
-        parse_trip_lines_frame(distinct_lines(lines))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("status")
-        .parquet(folder)
-    )
-    return folder
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The rejected lines with their first bad field and its raw text, each line once."""
+    return parse_lines(lines).where("bad_column IS NOT NULL").select(*REJECT_COLUMNS).distinct()
+
 
+def with_strict_times(lines: DataFrame) -> DataFrame:
+    """The same lines, but reading one whose time text is no timestamp fails the job."""
 
-def _parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``write_parsed_lines`` wrote; with a known schema, as no lines leave no file."""
-    schema = parse_trip_lines_frame(spark.createDataFrame([], TRIP_LINE_SCHEMA)).schema
-    return spark.read.schema(schema).parquet(folder)
+    def checked(field: str) -> Column:
+        text = cleaned(F.col(field))
+        unreadable = text.isNotNull() & parse_clean(text, "timestamp_ntz").isNull()
+        message = F.concat(F.lit(f"unreadable {field}: "), F.col(field))
+        return F.when(unreadable, F.raise_error(message).cast("string")).otherwise(F.col(field))
 
+    return lines.withColumns({field: checked(field) for field in (PICKUP, DROPOFF)})
 
-def accepted_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed trips parsed from accepted lines."""
-    return _parsed_lines(spark, folder).where(F.col("status") == ACCEPTED).select(*TYPED_COLUMNS)
 
+def write_trip_table(lines: DataFrame, folder: str) -> str:
+    """Write the accepted lines as a typed trips table, replacing what ``folder`` held."""
+    good_trips(lines).write.mode("overwrite").parquet(folder)
+    return folder
 
-def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantined lines with their first bad field and its raw text."""
-    return _parsed_lines(spark, folder).where(F.col("status") == REJECTED).select(*REJECT_COLUMNS)
+
+def write_quarantine(lines: DataFrame, folder: str) -> str:
+    """Write the rejected lines as a quarantine table, replacing what ``folder`` held."""
+    bad_lines(lines).write.mode("overwrite").parquet(folder)
+    return folder
 
 
 # DuckDB types matching the parsed Spark types, for the SQL statement of the rules.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabstat.schema import BOROUGH, LOCATION_ID, SERVICE_ZONE, ZONE
 
@@ -58,21 +59,26 @@ def write_zone_csv(zones: DataFrame, folder: str) -> str:
     return folder
 
 
-def read_zone_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+def read_zone_csv(
+    spark: SparkSession, path: str, null_value: str | None = None, schema: T.StructType | None = None
+) -> DataFrame:
     """Read a zone CSV with its header and column types inferred from the values.
 
+    Pass ``schema=ZONE_SCHEMA`` to use the file as the lookup of the trip analyses: names
+    then stay text whatever they look like.
+
     Only empty unquoted fields are null by default, so the text ``N/A`` stays text;
     pass ``null_value="N/A"`` to read that placeholder as null instead (it applies to
     quoted fields too).
     """
     reader = (
         spark.read.option("header", "true")
-        .option("inferSchema", "true")
         .option("multiLine", "true")
         .option("encoding", "UTF-8")
         # Quotes are doubled inside quotes, and a backslash is a character like any other.
         .option("escape", '"')
     )
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)

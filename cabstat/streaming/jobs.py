@@ -38,7 +38,7 @@ from cabstat.operators.frequency import count_by, ranked_top_k, value_counts
 from cabstat.operators.lookup import ZoneLookup
 from cabstat.plans import calendar
 from cabstat.plans import zones as zone_plans
-from cabstat.plans.ingest import ACCEPTED, REJECTED, REJECT_COLUMNS, TYPED_COLUMNS, parse_trip_lines_frame
+from cabstat.plans.ingest import REJECT_COLUMNS, TYPED_COLUMNS, parse_lines
 from cabstat.schema import DROPOFF, LINE_NO, PICKUP, PU_LOCATION, SOURCE_FILE, TRIP_SCHEMA
 from cabstat.streaming.snapshots import SnapshotTable
 from cabstat.streaming.sources import trip_line_stream, trip_stream
@@ -105,13 +105,13 @@ def ingest_trip_lines(spark: SparkSession, folders: StreamFolders, available_now
     ``accepted_trip_lines`` and ``rejected_trip_lines``.
     """
     lines = trip_line_stream(spark, folders.landing_dir, folders.glob, folders.max_files_per_trigger)
-    parsed = parse_trip_lines_frame(lines.dropDuplicates([SOURCE_FILE, LINE_NO]))
+    parsed = parse_lines(lines.dropDuplicates([SOURCE_FILE, LINE_NO]))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            good = batch.where(F.col("status") == ACCEPTED).select(*TYPED_COLUMNS)
-            bad = batch.where(F.col("status") == REJECTED).select(*REJECT_COLUMNS)
+            good = batch.where("bad_column IS NULL").select(*TYPED_COLUMNS)
+            bad = batch.where("bad_column IS NOT NULL").select(*REJECT_COLUMNS)
             good.write.mode("overwrite").parquet(f"{_accepted_dir(folders.sink_dir)}/batch_id={batch_id}")
             bad.write.mode("overwrite").parquet(f"{_rejected_dir(folders.sink_dir)}/batch_id={batch_id}")
         finally:

@@ -3,7 +3,7 @@
 import pytest
 
 from cabstat import jobs
-from cabstat.functions.parse import parse_field
+from cabstat.functions.parse import parse_clean
 from cabstat.sources.zone_csv import read_zone_csv, write_zone_csv
 from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
@@ -46,7 +46,7 @@ def test_zone_names_survive_the_csv_file(spark, scratch):
 def test_fields_that_end_in_a_line_break_are_bad(spark):
     # Made-up fields with a stray carriage return or line feed.
     rows = spark.createDataFrame([("12\r", "9.50\n", "2025-11-15 10:00:00\r"), ("12", "9.50", "2025-11-15 10:00:00")], "i string, d string, t string")
-    parsed = rows.select(parse_field(rows.i, "int"), parse_field(rows.d, "double"), parse_field(rows.t, "timestamp_ntz")).collect()
+    parsed = rows.select(parse_clean(rows.i, "int"), parse_clean(rows.d, "double"), parse_clean(rows.t, "timestamp_ntz")).collect()
     assert [sum(v is not None for v in r) for r in parsed] == [0, 3]
 
 

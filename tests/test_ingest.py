@@ -64,9 +64,9 @@ def test_feed_matches_brute_force(spark, scratch, tables):
     path = f"{tables_dir(tables)}/trip_lines.parquet"
     rows = pq.read_table(path).to_pylist()
     good, bad = brute_force(rows)
-    folder = ingest.write_parsed_lines(spark.read.parquet(path), f"{scratch}/lines")
-    got_good = [tuple(r) for r in ingest.accepted_lines(spark, folder).collect()]
-    got_bad = [tuple(r) for r in ingest.rejected_lines(spark, folder).collect()]
+    lines = spark.read.parquet(path)
+    got_good = [tuple(r) for r in spark.read.parquet(ingest.write_trip_table(lines, f"{scratch}/trips")).collect()]
+    got_bad = [tuple(r) for r in spark.read.parquet(ingest.write_quarantine(lines, f"{scratch}/bad")).collect()]
     assert sorted(got_good, key=str) == sorted(good, key=str)
     assert sorted(got_bad, key=str) == sorted(bad, key=str)
     assert len(got_good) + len(got_bad) == len({(r["source_file"], r["line_no"]) for r in rows})
@@ -91,7 +91,7 @@ def _line(line_no, **fields):
     return tuple(base[n] for n in TRIP_LINE_SCHEMA.fieldNames())
 
 
-def test_odd_fields(spark, scratch):
+def test_odd_fields(spark):
     # Made-up feed lines, each broken in one way.
     lines = [
         _line(2, VendorID="  2 ", fare_amount=" 7.30  "),
@@ -109,11 +109,12 @@ def test_odd_fields(spark, scratch):
         _line(14, tpep_pickup_datetime="2025-11-05T10:00:00"),
         _line(15, fare_amount=None, total_amount=""),
         _line(15, fare_amount=None, total_amount=""),
+        _line(16, total_amount="9.50\r"),
+        _line(17, tpep_dropoff_datetime="2025-11-05 10:00:00\n"),
     ]
     df = spark.createDataFrame(lines, TRIP_LINE_SCHEMA)
-    folder = ingest.write_parsed_lines(df, f"{scratch}/lines")
-    good = {r.line_no: r for r in ingest.accepted_lines(spark, folder).collect()}
-    bad = {r.line_no: (r.bad_column, r.raw_value) for r in ingest.rejected_lines(spark, folder).collect()}
+    good = {r.line_no: r for r in ingest.good_trips(df).collect()}
+    bad = {r.line_no: (r.bad_column, r.raw_value) for r in ingest.bad_lines(df).collect()}
     assert sorted(good) == [2, 10, 15]
     assert (good[2].VendorID, good[2].fare_amount) == (2, 7.3)
     assert (good[10].PULocationID, good[10].DOLocationID) == (0, 266)
@@ -130,4 +131,20 @@ def test_odd_fields(spark, scratch):
         12: ("tpep_pickup_datetime", "2025-11-05 10:00:00.1234567"),
         13: ("trip_distance", "1e3"),
         14: ("tpep_pickup_datetime", "2025-11-05T10:00:00"),
+        16: ("total_amount", "9.50\r"),
+        17: ("tpep_dropoff_datetime", "2025-11-05 10:00:00\n"),
     }
+
+
+def test_strict_times_fail_on_unreadable_text(spark):
+    good = spark.createDataFrame([_line(2), _line(3, tpep_dropoff_datetime=" ")], TRIP_LINE_SCHEMA)
+    assert ingest.good_trips(ingest.with_strict_times(good)).count() == 2
+    bad = good.union(spark.createDataFrame([_line(4, tpep_dropoff_datetime="x")], TRIP_LINE_SCHEMA))
+    with pytest.raises(Exception, match="unreadable tpep_dropoff_datetime: x"):
+        ingest.good_trips(ingest.with_strict_times(bad)).collect()
+
+
+def test_empty_feed(spark, scratch):
+    lines = spark.createDataFrame([], TRIP_LINE_SCHEMA)
+    assert spark.read.parquet(ingest.write_trip_table(lines, f"{scratch}/trips")).count() == 0
+    assert spark.read.parquet(ingest.write_quarantine(lines, f"{scratch}/bad")).count() == 0

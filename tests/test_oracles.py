@@ -3,7 +3,9 @@
 import pytest
 
 from cabstat import jobs
-from cabstat.plans import basics, calendar, durations, fares, ingest, layout, quality, routes, zones
+from cabstat.plans import (
+    basics, calendar, cleaning, demand, durations, fares, feed, ingest, layout, outliers, quality, report, routes, zones,
+)
 from cabstat.streaming import jobs as streaming
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
@@ -57,6 +59,11 @@ CASES = {
     "shared_zone_names": (jobs.shared_zone_names, quality.SHARED_ZONE_NAMES_SQL),
     "unmatched_pickup_locations": (jobs.unmatched_pickup_locations, quality.UNMATCHED_PICKUP_LOCATIONS_SQL),
     "exact_duplicate_trips": (jobs.exact_duplicate_trips, quality.EXACT_DUPLICATE_TRIPS_SQL),
+    "fare_per_mile_outliers": (jobs.fare_per_mile_outliers, outliers.FARE_PER_MILE_OUTLIERS_SQL),
+    "late_trip_lines": (jobs.late_trip_lines, feed.LATE_TRIP_LINES_SQL),
+    "monthly_zone_revenue": (jobs.monthly_zone_revenue, fares.MONTHLY_ZONE_REVENUE_SQL),
+    "trips_under_way_per_date": (jobs.trips_under_way_per_date, demand.TRIPS_UNDER_WAY_PER_DATE_SQL),
+    "zone_hour_demand": (jobs.zone_hour_demand, demand.ZONE_HOUR_DEMAND_SQL),
     "parquet_scan": (jobs.trip_table, basics.ALL_TRIPS_SQL),
     "repartition": (jobs.partition_spread, basics.PARTITION_SPREAD_SQL),
     "temp_view": (jobs.view_round_trip, basics.ALL_ZONES_SQL),
@@ -103,7 +110,7 @@ def test_matches_sql(spark, tables, name):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", ["trips_on_day", "trip_durations", "epoch_pickup_seconds", "trips_per_date"])
+@pytest.mark.parametrize("name", ["trips_on_day", "trip_durations", "epoch_pickup_seconds", "trips_per_date", "trips_under_way_per_date", "zone_hour_demand"])
 def test_session_time_zone_does_not_matter(spark, name):
     job, sql = CASES[name]
     folder = tables_dir("sf0.001")
@@ -117,6 +124,9 @@ def test_session_time_zone_does_not_matter(spark, name):
 
 
 WRITING_CASES = {
+    "clean_month_trips": (jobs.clean_month_trips, cleaning.CLEAN_MONTH_TRIPS_SQL),
+    "merge_feed_into_trips": (jobs.merge_feed_into_trips, feed.MERGED_FEED_SQL),
+    "raw_files_report": (jobs.raw_files_report, report.RAW_FILES_REPORT_SQL),
     "trip_column_nulls": (jobs.trip_column_nulls, quality.TRIP_COLUMN_NULLS_SQL),
     "zone_csv_load": (jobs.zone_csv_load, layout.ZONE_CSV_LOAD_SQL),
     "parse_trip_lines": (jobs.parse_trip_lines, ingest.PARSED_TRIP_LINES_SQL),

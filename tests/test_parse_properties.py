@@ -3,12 +3,12 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cabstat.functions.parse import field_is_bad, parse_field
+from cabstat.functions.parse import cleaned, parse_clean
 from tests.test_ingest import _parse
 
 # Characters that make near-miss numbers and timestamps: digits (also full-width),
-# signs, separators, spaces, letters and a currency sign.
-ALPHABET = "0123456789０１-+.,: $eTx"
+# signs, separators, spaces, line ends, letters and a currency sign.
+ALPHABET = "0123456789０１-+.,: $eTx\r\n"
 pieces = st.one_of(
     st.text(alphabet=ALPHABET, max_size=12),
     st.integers(min_value=-(2**64), max_value=2**64).map(str),
@@ -20,7 +20,7 @@ pieces = st.one_of(
     ).map(lambda t: "%04d-%02d-%02d %02d:%02d:%02d" % t),
 )
 fields = st.lists(
-    st.tuples(st.sampled_from(["", " ", "  "]), st.one_of(st.none(), pieces), st.sampled_from(["", " "])),
+    st.tuples(st.sampled_from(["", " ", "  "]), st.one_of(st.none(), pieces), st.sampled_from(["", " ", "\r", "\n"])),
     min_size=1,
     max_size=60,
 )
@@ -34,8 +34,9 @@ def test_parsers_match_rules(spark, values):
     kinds = ["int", "bigint", "double", "timestamp_ntz"]
     cols = []
     for kind in kinds:
-        parsed = parse_field(df["raw"], kind)
-        cols += [parsed.alias(f"v_{kind}"), field_is_bad(df["raw"], parsed).alias(f"bad_{kind}")]
+        parsed = parse_clean(cleaned(df["raw"]), kind)
+        bad = cleaned(df["raw"]).isNotNull() & parsed.isNull()
+        cols += [parsed.alias(f"v_{kind}"), bad.alias(f"bad_{kind}")]
     rows = df.select("raw", *cols).collect()
     for row in rows:
         for kind in kinds:

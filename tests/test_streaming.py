@@ -141,12 +141,11 @@ def test_trip_lines_repeat_delivery_in_later_batch(spark, scratch):
     for name in names[2:]:
         os.rename(f"{staging}/{name}", f"{landing}/{name}")
     sink = stream.ingest_trip_lines(spark, folders)
-    batch_folder = ingest.write_parsed_lines(lines, f"{scratch}/batch")
     assert_same_rows(
-        stream.accepted_trip_lines(spark, sink).collect(), ingest.accepted_lines(spark, batch_folder).collect()
+        stream.accepted_trip_lines(spark, sink).collect(), ingest.good_trips(lines).collect()
     )
     assert_same_rows(
-        stream.rejected_trip_lines(spark, sink).collect(), ingest.rejected_lines(spark, batch_folder).collect()
+        stream.rejected_trip_lines(spark, sink).collect(), ingest.bad_lines(lines).collect()
     )
 
 
