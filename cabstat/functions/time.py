@@ -115,15 +115,6 @@ def round_half_away(x: Column | str, digits: int) -> Column:
     return F.round(_col(x), digits)
 
 
-def as_instant(ts: Column | str) -> Column:
-    """The wall-clock value as a ``TIMESTAMP`` instant, reading it as UTC.
-
-    Event-time watermarks need ``TIMESTAMP``; going through epoch microseconds keeps
-    the mapping independent of the session time zone.
-    """
-    return F.timestamp_micros(epoch_micros(ts))
-
-
-def as_wall_clock(instant: Column | str) -> Column:
-    """Inverse of ``as_instant``: the ``TIMESTAMP_NTZ`` whose UTC reading is ``instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch())
+def as_time(micros: Column | str) -> Column:
+    """Inverse of ``epoch_micros``: the wall-clock time that many microseconds after 1970."""
+    return F.timestamp_add("MICROSECOND", _col(micros), _epoch())

@@ -27,12 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from cabstat.functions.time import (
-    as_instant,
-    as_wall_clock,
+    MICROS_PER_HOUR,
+    as_time,
     day_of_month,
     duration_hours,
     duration_hours_whole,
+    epoch_micros,
     pickup_date,
+    start_of,
 )
 from cabstat.operators.frequency import count_by, ranked_top_k, value_counts
 from cabstat.operators.lookup import ZoneLookup
@@ -286,36 +288,58 @@ def zone_counts_upsert(
 def hourly_counts_watermark(
     spark: SparkSession,
     folders: StreamFolders,
-    lateness: str = "2 hours",
+    lateness: str = "1 day",
     available_now: bool = True,
 ) -> DataFrame:
-    """Pickups per one-hour window, emitted once the watermark closes the window.
+    """Pickups per one-hour window, for the windows that the watermark has closed.
 
-    The watermark trails the latest pickup seen by ``lateness``; a row whose window
-    has already closed when it arrives is dropped, and state for closed windows is
-    freed, so the state stays bounded by the windows still open. Windows still open
-    when the input ends are emitted by a later run once newer rows move the watermark.
+    After each batch the watermark moves to ``lateness`` before the time that 99 % of the
+    batch's pickups don't exceed, so a few meters with a clock running ahead close nothing.
+    A trip that arrives after its window has closed isn't counted but goes to a table of
+    its own, see ``late_trips``: closed, open and late trips together are all with a pickup
+    time. Later runs close the windows still open, see ``hourly_counts``.
     """
-    trips = _trips(spark, folders).where(F.col(PICKUP).isNotNull())
-    windows = (
-        trips.withColumn("_event_time", as_instant(PICKUP))
-        .withWatermark("_event_time", lateness)
-        .groupBy(F.window("_event_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_trips"))
-        .select(
-            as_wall_clock(F.col("w.start")).alias("window_start"),
-            as_wall_clock(F.col("w.end")).alias("window_end"),
-            "n_trips",
-        )
-    )
-    writer = (
-        windows.writeStream.format("parquet")
-        .option("checkpointLocation", folders.checkpoint_dir)
-        .option("path", folders.sink_dir)
-        .outputMode("append")
-    )
+    table = SnapshotTable(f"{folders.sink_dir}/windows")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        previous = table.read(batch.sparkSession, _HOURLY_STATE, before=batch_id)
+        watermark = previous.agg(F.max("closed_before")).first()[0]
+        closed_before = F.lit(watermark).cast("timestamp_ntz")
+        trips = batch.where(F.col(PICKUP).isNotNull()).withColumn("_hour", start_of(PICKUP, MICROS_PER_HOUR))
+        is_late = F.coalesce(F.col("_hour") < closed_before, F.lit(False))
+        trips.where(is_late).drop("_hour").write.mode("overwrite").parquet(_late_dir(folders.sink_dir, batch_id))
+
+        newest = trips.agg(F.percentile_approx(epoch_micros(PICKUP), 0.99, 10_000)).first()[0]
+        reached = start_of(as_time(F.lit(newest).cast("bigint")) - F.expr(f"INTERVAL {lateness}"), MICROS_PER_HOUR)
+        counts = trips.where(~is_late).groupBy(F.col("_hour").alias("window_start")).agg(F.count(F.lit(1)).alias("n_trips"))
+        merged = previous.select("window_start", "n_trips").unionByName(counts).groupBy("window_start").agg(F.sum("n_trips").alias("n_trips"))
+        table.write(merged.withColumn("closed_before", F.greatest(reached, closed_before)), batch_id)
+
+    writer = _trips(spark, folders).writeStream.option("checkpointLocation", folders.checkpoint_dir).foreachBatch(count_batch)
     _run(writer, available_now)
-    return _read_sink(spark, folders.sink_dir, "window_start timestamp_ntz, window_end timestamp_ntz, n_trips bigint")
+    return hourly_counts(spark, folders.sink_dir).where("closed").drop("closed")
+
+
+_HOURLY_STATE = "window_start timestamp_ntz, n_trips bigint, closed_before timestamp_ntz"
+
+
+def _late_dir(sink_dir: str, batch_id: int | None = None) -> str:
+    return f"{sink_dir.rstrip('/')}/late" + ("" if batch_id is None else f"/batch_id={batch_id}")
+
+
+def hourly_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Every hour window counted so far, with whether the watermark has ``closed`` it."""
+    return SnapshotTable(f"{sink_dir}/windows").read(spark, _HOURLY_STATE).select(
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "n_trips",
+        F.coalesce(F.col("window_start") < F.col("closed_before"), F.lit(False)).alias("closed"),
+    )
+
+
+def late_trips(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The trips that arrived after their hour window had closed, over every batch."""
+    return _read_sink(spark, _late_dir(sink_dir), TRIP_SCHEMA).select(*TRIP_SCHEMA.fieldNames())
 
 
 # SQL stating what each stream's final result equals over the whole trip table.

@@ -1,11 +1,12 @@
 """A small result table that each micro-batch rewrites whole, as a new version.
 
-Micro-batch ``N`` writes its complete result under ``<path>/batch_id=N`` with
-``overwrite``. If a batch fails after writing but before the stream commits its
-progress, the restarted stream replays batch ``N`` with the same input and state and
-rewrites the same version, so nothing is counted twice. Readers take the highest
-version. Use it for results bounded by their key space (per date, per location,
-a top-k, one row), not for tables that grow with the data.
+Micro-batch ``N`` writes its complete result, marked with its number, with ``overwrite``.
+If a batch fails after writing but before the stream commits its progress, the restarted
+stream replays batch ``N`` with the same input and state and rewrites the same version,
+so nothing is counted twice. Readers take the highest version. Versions take turns in
+``SLOTS`` folders: a long-running stream holds no more than that, and a reader keeps its
+version while the next ones are written. Use it for results bounded by their key space
+(per date, per location, a top-k, one row), not for tables that grow with the data.
 """
 
 from __future__ import annotations
@@ -15,32 +16,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 VERSION = "batch_id"
+SLOTS = 4
 
 
 class SnapshotTable:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={batch_id}")
+    def _slot(self, batch_id: int) -> str:
+        return f"{self.path}/slot={batch_id % SLOTS}"
 
-    def _versions(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        marked = df.withColumn(VERSION, F.lit(batch_id).cast("bigint"))
+        marked.write.mode("overwrite").parquet(self._slot(batch_id))
 
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The newest version (below ``before`` when given), or None when there is none."""
-        versions = self._versions(spark)
-        if versions is None:
+        try:
+            versions = spark.read.parquet(self.path)
+        except AnalysisException:
             return None
         if before is not None:
             versions = versions.where(F.col(VERSION) < F.lit(before))
-        newest = versions.select(F.max(VERSION)).scalar()
-        return versions.where(F.col(VERSION) == newest).drop(VERSION)
+        newest = versions.agg(F.max(VERSION)).first()[0]
+        return None if newest is None else spark.read.parquet(self._slot(newest)).drop(VERSION)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The newest version, or an empty table of ``schema`` when nothing was written."""
-        current = self.latest(spark)
+    def read(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
+        """The newest version as in ``latest``, or an empty table of ``schema`` when there is none."""
+        current = self.latest(spark, before)
         return current if current is not None else spark.createDataFrame([], schema)

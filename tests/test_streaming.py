@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cabstat.operators.lookup import ZoneLookup
 from cabstat.plans import calendar, durations, ingest, zones as zone_plans
+from cabstat.schema import TRIP_SCHEMA
 from cabstat.streaming import jobs as stream
 from cabstat.streaming.snapshots import SnapshotTable
 from tests.compare import assert_same_rows
@@ -106,7 +107,7 @@ def test_replayed_upsert_batch_is_merged_once(spark, scratch):
     assert [tuple(r) for r in table.latest(spark).collect()] == [(1, "one", 4)]
 
 
-def test_watermark_drops_rows_behind_closed_windows(spark, scratch):
+def test_rows_behind_closed_windows_are_kept_apart(spark, scratch):
     landing = f"{scratch}/landing"
     early = make_trips(spark, [{"tpep_pickup_datetime": "2025-11-01 10:10:00"}, {"tpep_pickup_datetime": "2025-11-01 15:30:00"}])
     late = make_trips(spark, [{"tpep_pickup_datetime": "2025-11-01 10:20:00"}, {"tpep_pickup_datetime": "2025-11-01 20:05:00"}])
@@ -116,9 +117,35 @@ def test_watermark_drops_rows_behind_closed_windows(spark, scratch):
     late.coalesce(1).write.parquet(f"{landing}/b")
     result = stream.hourly_counts_watermark(spark, folders, lateness="1 hour")
     windows = {str(r.window_start): r.n_trips for r in result.collect()}
-    # The 10:00 window closed once 15:30 was seen, so the late 10:20 pickup is dropped;
+    # The 10:00 window closed once 15:30 was seen, so the 10:20 pickup came too late;
     # the 15:00 window closed when 20:05 arrived.
     assert windows == {"2025-11-01 10:00:00": 1, "2025-11-01 15:00:00": 1}
+    assert [str(r.tpep_pickup_datetime) for r in stream.late_trips(spark, f"{scratch}/sink").collect()] == ["2025-11-01 10:20:00"]
+
+
+def test_hourly_windows_and_late_trips_are_all_trips(spark, scratch):
+    """A month in three deliveries: stray clocks running ahead must not close the days to come."""
+    rows = spark.read.parquet(f"{tables_dir('sf0.001')}/trips.parquet").collect()
+    third = len(rows) // 3 + 1
+    landing = f"{scratch}/landing"
+    folders = stream.StreamFolders(f"{landing}/*", f"{scratch}/checkpoint", f"{scratch}/sink")
+    for start in range(0, len(rows), third):
+        spark.createDataFrame(rows[start : start + third], TRIP_SCHEMA).coalesce(1).write.parquet(f"{landing}/{start}")
+        stream.hourly_counts_watermark(spark, folders)
+    windows = stream.hourly_counts(spark, folders.sink_dir)
+    late = stream.late_trips(spark, folders.sink_dir).count()
+    assert windows.agg(F.sum("n_trips")).first()[0] + late == len(rows)
+    assert windows.where("closed").count() > 24 * 25
+    assert late < 0.01 * len(rows)
+
+
+def test_snapshots_stay_bounded(spark, scratch):
+    table = SnapshotTable(f"{scratch}/table")
+    for batch_id in range(10):
+        previous = table.read(spark, "n bigint", before=batch_id)
+        table.write(previous.union(spark.range(1)).agg(F.count("*").alias("n")), batch_id)
+    assert len([f for f in os.listdir(f"{scratch}/table") if f.startswith("slot=")]) == 4
+    assert table.latest(spark).count() == 1
 
 
 def test_trip_lines_repeat_delivery_in_later_batch(spark, scratch):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cabstat.functions.time import as_instant, as_wall_clock, epoch_seconds
+from cabstat.functions.time import as_time, epoch_micros, epoch_seconds
 from cabstat.plans import calendar, durations
 from tests.trips import trips
 
@@ -117,8 +117,8 @@ def test_instant_round_trip_is_independent_of_session_zone(spark):
     df = trips(spark, [{"tpep_pickup_datetime": "2025-11-02 01:30:00"}])
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        back = df.select(as_wall_clock(as_instant("tpep_pickup_datetime")).alias("t")).first().t
-        micros = df.select(F.unix_micros(as_instant("tpep_pickup_datetime")).alias("m")).first().m
+        back = df.select(as_time(epoch_micros("tpep_pickup_datetime")).alias("t")).first().t
+        micros = df.select(epoch_micros("tpep_pickup_datetime").alias("m")).first().m
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(back) == "2025-11-02 01:30:00"
