@@ -36,14 +36,18 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
 # --- file layout -------------------------------------------------------------------
 
 
-def repartition_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def repartition_report(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_files: int = 4
+) -> DataFrame:
     folder = _out(spark, "repartition_report", out_dir)
-    return layout.repartition_report(spark, read_trips(spark, tables_dir), folder)
+    return layout.repartition_report(spark, read_trips(spark, tables_dir), folder, n_files)
 
 
-def output_file_listing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def output_file_listing(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_files: int = 4
+) -> DataFrame:
     folder = _out(spark, "output_file_listing", out_dir)
-    return layout.output_file_listing(spark, read_trips(spark, tables_dir), folder)
+    return layout.output_file_listing(spark, read_trips(spark, tables_dir), folder, n_files)
 
 
 def rewrite_by_pickup_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,10 +60,12 @@ def zone_csv_load(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return layout.zone_csv_load(spark, read_zones(spark, tables_dir), folder)
 
 
-def monthly_trip_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def monthly_trip_report(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_files: int = 4
+) -> DataFrame:
     folder = _out(spark, "monthly_trip_report", out_dir)
     return report.run_monthly_report(
-        spark, table_path(tables_dir, TRIPS), table_path(tables_dir, ZONES), folder
+        spark, table_path(tables_dir, TRIPS), table_path(tables_dir, ZONES), folder, n_files
     )
 
 
@@ -519,8 +525,8 @@ def longest_trip_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basics.longest_trip_row(read_trips(spark, tables_dir))
 
 
-def pickup_text_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return basics.pickup_text_round_trip(read_trips(spark, tables_dir))
+def trip_line_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.line_times(read_trip_lines(spark, tables_dir))
 
 
 def pickup_days(spark: SparkSession, tables_dir: str) -> DataFrame:

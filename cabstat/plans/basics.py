@@ -312,14 +312,6 @@ ORDER BY duration_hours DESC, tpep_pickup_datetime, tpep_dropoff_datetime LIMIT
 # --- scalar conversions ------------------------------------------------------------
 
 
-def pickup_text_round_trip(trips: DataFrame) -> DataFrame:
-    """Pickup times written as text and coerced back to timestamps (bad text raises)."""
-    return trips.select(F.col(PICKUP).cast("string").cast("timestamp_ntz").alias("pickup_ts"))
-
-
-PICKUP_TEXT_ROUND_TRIP_SQL = "SELECT tpep_pickup_datetime::VARCHAR::TIMESTAMP AS pickup_ts FROM trips"
-
-
 def pickup_days(trips: DataFrame) -> DataFrame:
     return trips.select(F.col(PICKUP).alias("pickup_ts"), day_of_month(PICKUP).alias("pickup_day"))
 

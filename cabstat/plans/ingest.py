@@ -87,6 +87,18 @@ def with_strict_times(lines: DataFrame) -> DataFrame:
     return lines.withColumns({field: checked(field) for field in (PICKUP, DROPOFF)})
 
 
+def line_times(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Both text times of every line as timestamps, null where there is no readable time.
+
+    With ``strict``, text that is no timestamp fails the job instead.
+    """
+    lines = with_strict_times(lines) if strict else lines
+    times = {"pickup_ts": PICKUP, "dropoff_ts": DROPOFF}
+    return lines.select(
+        SOURCE_FILE, LINE_NO, *[parse_clean(cleaned(F.col(c)), "timestamp_ntz").alias(name) for name, c in times.items()]
+    )
+
+
 def write_trip_table(lines: DataFrame, folder: str) -> str:
     """Write the accepted lines as a typed trips table, replacing what ``folder`` held."""
     good_trips(lines).write.mode("overwrite").parquet(folder)
@@ -103,13 +115,18 @@ def write_quarantine(lines: DataFrame, folder: str) -> str:
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "timestamp_ntz": "TIMESTAMP"}
 
 
+def _sql_value(field: str, kind: str) -> str:
+    """SQL for the typed value of a text field, null unless its layout is right."""
+    text = f"nullif(trim({field}, ' '), '')"
+    return f"CASE WHEN regexp_full_match({text}, '{FIELD_KINDS[kind][1]}') THEN TRY_CAST({text} AS {_SQL_TYPES[kind]}) END"
+
+
 def _feed_sql(accepted: bool) -> str:
     """SQL stating the feed rules: trim, layout check, typed cast, first bad field."""
     parsed, bad = [], []
     for field, kind in FIELD_TYPES.items():
         text = f"nullif(trim({field}, ' '), '')"
-        pattern = FIELD_KINDS[kind][1]
-        value = f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {_SQL_TYPES[kind]}) END"
+        value = _sql_value(field, kind)
         parsed.append(f"{value} AS {field}")
         if field == PICKUP:
             bad.append((field, f"({value}) IS NULL"))
@@ -128,3 +145,7 @@ def _feed_sql(accepted: bool) -> str:
 
 PARSED_TRIP_LINES_SQL = _feed_sql(accepted=True)
 REJECTED_TRIP_LINES_SQL = _feed_sql(accepted=False)
+LINE_TIMES_SQL = f"""
+SELECT source_file, line_no, {_sql_value(PICKUP, "timestamp_ntz")} AS pickup_ts, {_sql_value(DROPOFF, "timestamp_ntz")} AS dropoff_ts
+FROM trip_lines
+"""

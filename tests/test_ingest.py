@@ -142,6 +142,9 @@ def test_strict_times_fail_on_unreadable_text(spark):
     bad = good.union(spark.createDataFrame([_line(4, tpep_dropoff_datetime="x")], TRIP_LINE_SCHEMA))
     with pytest.raises(Exception, match="unreadable tpep_dropoff_datetime: x"):
         ingest.good_trips(ingest.with_strict_times(bad)).collect()
+    with pytest.raises(Exception, match="unreadable tpep_dropoff_datetime: x"):
+        ingest.line_times(bad, strict=True).collect()
+    assert [r.dropoff_ts is None for r in ingest.line_times(bad).orderBy("line_no").collect()] == [False, True, True]
 
 
 def test_empty_feed(spark, scratch):

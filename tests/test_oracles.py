@@ -89,7 +89,7 @@ CASES = {
     "argmin_key": (jobs.rarest_id, basics.RAREST_ID_SQL),
     "top_k": (jobs.busiest_ids, basics.BUSIEST_IDS_SQL),
     "bottom_with_ties": (jobs.rarest_zones_with_ties, zones.RAREST_ZONES_WITH_TIES_SQL),
-    "to_timestamp": (jobs.pickup_text_round_trip, basics.PICKUP_TEXT_ROUND_TRIP_SQL),
+    "to_timestamp": (jobs.trip_line_times, ingest.LINE_TIMES_SQL),
     "day_of_month": (jobs.pickup_days, basics.PICKUP_DAYS_SQL),
     "epoch_seconds": (jobs.epoch_pickup_seconds, durations.EPOCH_PICKUP_SECONDS_SQL),
     "duration_hours_whole": (jobs.whole_second_hours, basics.WHOLE_SECOND_HOURS_SQL),

@@ -1,9 +1,15 @@
 """The monthly report equals the single answers, and fails whole rather than partly."""
 
+import os
+
 import pytest
 
 from cabstat import jobs
-from cabstat.plans import report
+from cabstat.operators.lookup import ZoneLookup
+from cabstat.plans import report, zones
+from cabstat.schema import ZONE_SCHEMA
+from cabstat.sources.tables import read_trips, read_zones
+from cabstat.sources.zone_csv import read_zone_csv, write_zone_csv
 from tests.conftest import tables_dir
 
 
@@ -29,3 +35,20 @@ def test_a_failing_part_fails_the_report(spark, scratch):
     broken_zones = spark.read.parquet(f"{folder}/zones.parquet").drop("Zone")
     with pytest.raises(Exception):
         report.monthly_trip_report(spark, trips, broken_zones, f"{scratch}/rewrite").collect()
+
+
+def test_zone_lookup_from_csv_gives_the_same_answers(spark, scratch):
+    folder = tables_dir("sf0.001")
+    csv = write_zone_csv(read_zones(spark, folder), f"{scratch}/zones.csv")
+    lookup, trips = read_zone_csv(spark, csv, schema=ZONE_SCHEMA), read_trips(spark, folder)
+    assert lookup.schema == ZONE_SCHEMA
+    assert zones.least_frequent_zone(spark, trips, lookup).collect() == jobs.least_frequent_zone(spark, folder).collect()
+    assert zones.top_pickup_zones(trips, ZoneLookup.of(lookup)).collect() == jobs.top_pickup_zones(spark, folder).collect()
+    monthly = report.run_monthly_report(spark, f"{folder}/trips.parquet", csv, f"{scratch}/rewrite").first()
+    assert monthly.least_frequent_zone == jobs.least_frequent_zone(spark, folder).first().zone
+
+
+def test_mean_file_size_is_that_of_the_written_files(spark, scratch):
+    mean = jobs.mean_file_size(spark, tables_dir("sf0.001"), out_dir=f"{scratch}/out").first()[0]
+    sizes = [os.path.getsize(f"{d}/{f}") for d, _, files in os.walk(f"{scratch}/out") for f in files if f.endswith(".parquet")]
+    assert len(sizes) == 4 and mean == pytest.approx(sum(sizes) / 4 / 1_048_576)
