@@ -7,11 +7,13 @@ Arrivals later than the latest register cannot change anything, so a shingle sto
 most need only one draw.
 
 Signatures are cut into bands, and texts that share a band, or two neighbouring bands, meet
-in a bucket. Within a bucket every text is compared with the bucket's smallest and largest
-document only, so the work grows with the texts, not with the square of a group's size;
-the buckets of two bands are the fine ones, in which texts far from the group's centre meet
-their own neighbours. Pairs are verified by the exact Jaccard similarity of their shingle
-sets, and connected documents form a class.
+in a bucket. Pairs are verified by the exact Jaccard similarity of their shingle sets, and
+connected documents form a class. This takes two passes. In the first, every text is
+compared with each bucket's smallest and largest document, which joins most of a large group
+of near copies at a cost that grows with the texts. In the second, the buckets that still
+hold several classes compare all their texts across classes, so texts that share a template
+with many strangers find their own near copies too. Only there does the work grow with the
+square of a group's size, and it is dealt out in blocks.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ WIDTH = 5
 SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 5
+BLOCK_TEXTS = 500
 
 
 def probability_signatures(
@@ -82,34 +85,94 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Jaccard similarity of the shingle sets of text_a and text_b."""
+def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    for block in text_blocks(texts, lower=True):
+        elements, rows, _ = distinct_with_counts(*shingles_of(words_of(block), WIDTH))
+        ends = np.searchsorted(rows, np.arange(block.rows + 1))
+        for i in range(block.rows):
+            yield elements[ends[i] : ends[i + 1]]
 
-    def shingle_keys(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-        for block in text_blocks(texts, lower=True):
-            elements, rows, _ = distinct_with_counts(*shingles_of(words_of(block), WIDTH))
-            ends = np.searchsorted(rows, np.arange(block.rows + 1))
-            for i in range(block.rows):
-                yield elements[ends[i] : ends[i + 1]]
 
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Jaccard similarity of the shingle sets of text_a and text_b."""
     for batch in batches:
         found = []
-        for one, other in zip(shingle_keys(batch.column(2)), shingle_keys(batch.column(3))):
+        for one, other in zip(_shingle_sets(batch.column(2)), _shingle_sets(batch.column(3))):
             shared = len(np.intersect1d(one, other, assume_unique=True))
             found.append(shared / max(1, len(one) + len(other) - shared))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
-def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Distinct texts, verified links between them, and each document's text.
+def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = pa.array([x.tobytes() for x in _shingle_sets(batch.column(1))], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["a", "shingles"])
+
+
+def class_links(roots: np.ndarray, sets: list[np.ndarray], similarity: float) -> set[tuple[int, int]]:
+    """Pairs of different roots, larger first, of which two texts are similar enough."""
+    sizes = np.array([len(x) for x in sets])
+    elements, places = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    names, of, members = np.unique(roots, return_inverse=True, return_counts=True)
+    found = set()
+    inside = np.zeros(len(elements), bool)
+    # Of two texts in different classes, one at least is outside the largest class.
+    for i in np.flatnonzero(of != members.argmax()):
+        own = places[starts[i] : starts[i] + sizes[i]]
+        inside[own] = True
+        shared = np.add.reduceat(inside[places], starts, dtype=np.int64)
+        inside[own] = False
+        near = shared / (sizes + sizes[i] - shared) >= similarity
+        found.update((int(max(r, roots[i])), int(min(r, roots[i]))) for r in np.unique(roots[near]) if r != roots[i])
+    return found
+
+
+def links_between_classes(rows: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): classes that meet in a bucket and have a pair of similar texts there.
+
+    ``rows`` has (doc_id, text), and ``members`` has (a, root, buckets) for every distinct
+    text, its class being the one found by comparison with each bucket's smallest and
+    largest document. Those two are left out here: they were compared with all others.
+    """
+    # Texts that share two neighbouring bands share each of them.
+    members = members.select("a", "root", F.explode(F.slice("buckets", 1, BANDS)).alias("bucket"))
+    several = (
+        members.groupBy("bucket")
+        .agg(F.min("a").alias("low"), F.max("a").alias("high"), F.count(F.lit(1)).alias("n"), F.min("root").alias("r"), F.max("root").alias("s"))
+        .where("n > 3 and r < s")
+        .select("bucket", "low", "high", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
+    )
+    inner = stored(members.join(several, "bucket").where("a != low and a != high").drop("low", "high"), "inner-members")
+    unsettled = inner.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("bucket")
+    # Every two blocks of a large bucket meet in a group of their own.
+    dealt = stored(
+        inner.join(unsettled, "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("a"), "blocks"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .select("a", "root", "bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("other")),
+        "blocks",
+    )
+    sets = (
+        rows.join(dealt.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        .mapInArrow(_with_sets, "a long, shingles binary")
+        .where("octet_length(shingles) > 0")
+    )
+
+    def compared(group: pa.Table) -> pa.Table:
+        shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]]
+        found = class_links(group["root"].to_numpy(), shingles, similarity)
+        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+
+    return dealt.join(sets, "a").groupBy("bucket", "one", "other").applyInArrow(compared, "a long, b long")
 
-    (digest, a, copies) for every distinct text, represented by its smallest doc_id ``a``;
-    (a, b, similarity) for linked representatives; and (doc_id, digest) for every row.
+
+def links_to_centres(rows: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Distinct texts, their verified links to the outer documents of buckets, and each document's text.
+
+    (digest, a, buckets, copies) for every distinct text, represented by its smallest doc_id
+    ``a``; (a, b, similarity) for linked representatives; and (doc_id, digest) for every row.
     """
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    ).where("doc_id is not null")
     signed = rows.select("doc_id", "text", F.unhex(F.md5("text")).alias("digest")).mapInArrow(
         _signed, "doc_id long, digest binary, buckets array<long>"
     )
@@ -129,14 +192,13 @@ def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY) -> tup
         .distinct()
     )
     pairs = stored(pairs, "candidates")
-    source = rows.select("doc_id", "text")
     with_texts = (
-        pairs.join(source.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(source.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        pairs.join(rows.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(rows.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b")
     )
     links = with_texts.mapInArrow(_similar, "a long, b long, similarity double").where(F.col("similarity") >= similarity)
-    return texts.drop("buckets"), stored(links, "near-links"), signed.select("doc_id", "digest")
+    return texts, stored(links, "near-links"), signed.select("doc_id", "digest")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -150,9 +212,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     doc_id share a class if their texts do. Rows with a null doc_id are left out, since
     nothing could refer to them; an empty table gives no rows.
     """
-    texts, links, ids = near_duplicate_links(docs, similarity)
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    ).where("doc_id is not null")
+    texts, links, ids = links_to_centres(rows, similarity)
     roots = components(links)
-    classes = texts.join(roots, texts["a"] == roots["id"], "left").select(
-        "digest", F.coalesce("root", "a").alias("class_id"), "copies"
+    members = texts.join(roots, texts["a"] == roots["id"], "left").withColumn("root", F.coalesce("root", "a")).drop("id")
+    joined = components(links_between_classes(rows, members, similarity)).withColumnRenamed("root", "class_id")
+    classes = members.join(joined, members["root"] == joined["id"], "left").select(
+        "digest", F.coalesce("class_id", "root").alias("class_id"), "copies"
     )
     return ids.join(classes, "digest").select("doc_id", "class_id", "copies")

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from cabstat.llm import near_dedup
 from cabstat.llm.components import components
 from cabstat.llm.near_dedup import near_duplicate_classes, probability_signatures
 
@@ -49,6 +50,25 @@ def test_classes_match_brute_force(docs):
     assert found == brute_force_classes(rows)
 
 
+def test_near_copies_among_documents_of_one_template(docs):
+    # Made-up texts: all share a template, strangers at 0.71 and partners at 0.83.
+    r = random.Random(8)
+    template, rows = [f"t{i}" for i in range(240)], []
+    for n in range(200):
+        own, new = [f"own{n}x{i}" for i in range(49)], [f"new{n}x{i}" for i in range(27)]
+        rows += [" ".join(template + own), " ".join(template + own[:22] + new)]
+    r.shuffle(rows)
+    rows = list(enumerate(rows))
+    found = {x.doc_id: x.class_id for x in near_duplicate_classes(docs(rows)).collect()}
+    assert len(set(found.values())) == 200
+    assert found == brute_force_classes(rows)
+
+
+def test_blocks_of_a_large_bucket_all_meet(docs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 7)
+    test_near_copies_among_documents_of_one_template(docs)
+
+
 def test_signatures_estimate_probability_jaccard():
     r = np.random.default_rng(1)
     ids = r.integers(0, 2**48, 300, dtype=np.uint64)
