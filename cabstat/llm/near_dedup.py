@@ -1,8 +1,10 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A text is a weighted set of five-word shingles. Each shingle is a Poisson process whose
-rate is its weight; every arrival falls into one of the signature's registers, which keeps
-the earliest. Two texts agree in a register with their probability Jaccard similarity.
+A text is a set of five-word shingles. Each shingle is a Poisson process whose rate is its
+weight; every arrival falls into one of the signature's registers, which keeps the earliest.
+Two texts agree in a register with their probability Jaccard similarity. All shingles weigh
+the same, however often a text repeats them, so this is the Jaccard similarity of the sets,
+by which links are defined.
 Arrivals later than the latest register cannot change anything, so a shingle stops there:
 most need only one draw.
 
@@ -71,8 +73,8 @@ def bucket_keys(signatures: np.ndarray) -> np.ndarray:
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column(1), lower=True):
-            elements, rows, counts = distinct_with_counts(*shingles_of(words_of(block), WIDTH))
-            signatures = probability_signatures(elements, rows, 1 + np.log(counts), block.rows, BANDS * BAND_ROWS)
+            elements, rows, _ = distinct_with_counts(*shingles_of(words_of(block), WIDTH))
+            signatures = probability_signatures(elements, rows, np.ones(len(elements)), block.rows, BANDS * BAND_ROWS)
             keys = bucket_keys(signatures).view(np.int64)
             filled = np.zeros(block.rows, bool)
             filled[rows] = True

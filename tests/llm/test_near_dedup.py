@@ -69,6 +69,16 @@ def test_blocks_of_a_large_bucket_all_meet(docs, monkeypatch):
     test_near_copies_among_documents_of_one_template(docs)
 
 
+def test_repeated_words_do_not_hide_a_near_copy(docs):
+    # Made-up texts: each copy ends in a phrase of 60 new words, said 100 times.
+    rows = []
+    for n in range(30):
+        text = [f"w{n}x{i}" for i in range(304)]
+        rows += [(2 * n, " ".join(text)), (2 * n + 1, " ".join(text + [f"again{n}x{i}" for i in range(60)] * 100))]
+    found = {x.doc_id: x.class_id for x in near_duplicate_classes(docs(rows)).collect()}
+    assert found == brute_force_classes(rows) == {d: d - d % 2 for d in range(60)}
+
+
 def test_signatures_estimate_probability_jaccard():
     r = np.random.default_rng(1)
     ids = r.integers(0, 2**48, 300, dtype=np.uint64)
