@@ -30,7 +30,8 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
     Conversations longer than ``turns_per_part`` turn numbers come in parts, so no row
     grows without bound and a very long conversation is spread over many tasks; ``part``
-    counts them, and a part in which the speaker is silent has no trained range. Turns are ordered
+    counts them, and a part in which the speaker is silent has no trained range. System turns
+    that open the conversation, before anyone else speaks, open every later part too. Turns are ordered
     by number, then speaker, then text; a turn given twice counts once; a null turn number
     comes last, in a part of its own (null). A null text is empty. A null role speaks as
     ``unknown``, and neither it nor the system gets a dialogue. A null conv_id is left out.
@@ -44,7 +45,19 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         .withColumn("part", F.floor(F.col("turn") / turns_per_part))
     )
     speakers = said.where(~F.col("name").isin(SYSTEM, UNNAMED)).select("conv_id", F.col("name").alias("speaker")).distinct()
-    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "name", "said"))).alias("turns"))
+    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "name", "said")
+    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    first_said = said.where(F.col("name") != SYSTEM).groupBy("conv_id").agg(F.min(entry).alias("first_said"))
+    openings = (
+        said.where(F.col("name") == SYSTEM).join(first_said, "conv_id").where(entry < F.col("first_said"))
+        .groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("opening"))
+    )
+    speakers = speakers.join(openings, "conv_id", "left")
+
+    def earlier(turn: Column) -> Column:
+        return F.coalesce(F.floor(turn["turn"] / turns_per_part) < F.col("part"), turn["turn"].isNotNull())
+
+    opened = F.when(F.col("opening").isNull(), F.col("turns")).otherwise(F.concat(F.filter("opening", earlier), "turns"))
 
     def rendered(turn: Column) -> Column:
         own = turn["name"] == F.col("speaker")
@@ -64,7 +77,7 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("trained"))
     return (
         parts.join(speakers, "conv_id")
-        .select("conv_id", "speaker", "part", F.transform("turns", rendered).alias("turns"))
+        .select("conv_id", "speaker", "part", F.transform(opened, rendered).alias("turns"))
         .select(
             "conv_id", "speaker", "part",
             F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"])), "").alias("text"),

@@ -24,3 +24,15 @@ def test_long_conversations_come_in_parts(spark):
     own = [r.text[s.start : s.end] for r in found for s in r.trained]
     assert own == [f"t{i}<|im_end|>" for i in range(1, 1000, 2)]
     assert perspectives(turns.limit(0)).count() == 0
+
+
+def test_opening_instructions_head_every_part(spark):
+    # Invented turns; only the instructions before the first speaker are repeated.
+    rows = [(1, 0, "system", "Be kind"), (1, 1, "system", "Be brief"), (1, 2, "ann", "Hi"), (1, 3, "system", "Go on"), (1, 4, "bo", "Yes"), (1, None, "ann", "Bye")]
+    found = perspectives(spark.createDataFrame([(*r, "") for r in rows], TURNS), 1).where("speaker = 'ann'").collect()
+    kind, brief, go_on = (f"<|im_start|>system\n{x}<|im_end|>\n" for x in ("Be kind", "Be brief", "Go on"))
+    assert {r.part: r.text for r in found} == {
+        0: kind, 1: kind + brief, 2: kind + brief + "<|im_start|>assistant\nHi<|im_end|>\n", 3: kind + brief + go_on,
+        4: kind + brief + "<|im_start|>user name=bo\nYes<|im_end|>\n", None: kind + brief + "<|im_start|>assistant\nBye<|im_end|>\n",
+    }
+    assert [r.text[s.start : s.end] for r in sorted(found, key=lambda r: r.part or 9) for s in r.trained] == ["Hi<|im_end|>", "Bye<|im_end|>"]
