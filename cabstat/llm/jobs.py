@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstat.llm import chat, decontaminate, exact_dedup, line_dedup, near_dedup, packing, quality, toxicity, url_rules, warc
+from cabstat.llm import chat, decontaminate, exact_dedup, line_dedup, near_dedup, packing, private_data, quality, toxicity, url_rules, warc
 from cabstat.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -87,3 +87,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_dedup.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans."""
+    found = private_data.personal_data(read_table(spark, tables_dir, "documents"))
+    sure = F.filter("spans", lambda s: s.probability == 1)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.size(F.filter(sure, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed("spans").alias("spans"))
