@@ -94,5 +94,5 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = private_data.personal_data(read_table(spark, tables_dir, "documents"))
     sure = F.filter("spans", lambda s: s.probability == 1)
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter(sure, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in private_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    number = lambda kind: F.size(F.filter(sure, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, private_data.KINDS), F.sha2(listed(sure), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -5,7 +5,9 @@ All names, addresses and numbers are made up for the tests.
 
 import random
 import re
+from hashlib import sha256
 
+from cabstat.llm import jobs
 from cabstat.llm.private_data import _passes_luhn, pattern_spans, personal_data
 
 PLAIN = [
@@ -67,3 +69,11 @@ def test_repeats_without_a_pattern_are_found(docs):
 def test_nothing_to_learn_from(docs):
     assert personal_data(docs([])).count() == 0
     assert [r.spans for r in personal_data(docs([(1, "In 1999"), (2, "none")])).collect()] == [[], []]
+
+
+def test_counts_and_digests_of_a_table(spark, docs, scratch):
+    text = "é a@b.example and 1.2.3.4, +1 (017) 555-7713"
+    docs([(1, text), (2, None)]).write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: tuple(r)[1:] for r in jobs.personal_data(spark, scratch).collect()}
+    spans = "email:2:13,ip:18:25,phone:27:44"
+    assert rows == {1: (1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans), 2: (0, 0, 0, 0, sha256(b"").hexdigest(), "")}
