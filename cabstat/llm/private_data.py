@@ -75,6 +75,8 @@ def _look(token: str, digits: str) -> int:
 
 
 LOOKS = 8 * 5 * 64
+# Characters of a number that is written in parts; what is longer is several numbers.
+LONGEST_NUMBER = 24
 
 
 def _tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
@@ -234,8 +236,8 @@ def personal_data(docs: DataFrame, min_probability: float = 0.9, max_patterns: i
 
     ``spans`` lists kind (email, ip, card or phone), start, end and probability in order of
     start and kind; offsets count code points, ends are exclusive. Probability is 1 for what
-    the patterns found; the field adds tokens from ``min_probability`` on, neighbours of one
-    kind as one span. It is learned from all documents, counted by what tokens look like and
+    the patterns found; the field adds tokens from ``min_probability`` on, the parts of a
+    number as one span. It is learned from all documents, counted by what tokens look like and
     what stands around them; above ``max_patterns`` such cases the rarest are not learned
     from. Null and empty texts have no spans. Without any pattern's find nothing is added.
     """
@@ -264,7 +266,7 @@ def personal_data(docs: DataFrame, min_probability: float = 0.9, max_patterns: i
                 last = -2
                 for i in added.tolist():
                     row, end = spans[graph.rows[i]], int(graph.fields["end"][i])
-                    if i == last + 1 and best[i] == best[last] and graph.fields["follows"][i]:
+                    if i == last + 1 and best[i] == best[last] and graph.fields["follows"][i] and end - row[-1][0] <= LONGEST_NUMBER:
                         row[-1] = (row[-1][0], end, row[-1][2], min(row[-1][3], float(sure[i])))
                     else:
                         row.append((int(graph.fields["start"][i]), end, int(best[i]), float(sure[i])))
