@@ -1,6 +1,6 @@
 """Job entry points: ``job(spark, tables_dir) -> DataFrame``.
 
-Each loads ``trips``, ``zones`` or ``trip_lines`` from ``tables_dir`` (one
+Each loads ``trips``, ``zones``, ``trip_lines`` or ``trip_reports`` from ``tables_dir`` (one
 ``<table>.parquet`` each) and runs one analysis. Jobs that write take an optional
 ``out_dir``; by default they write to a new folder under the session's shared
 ``spark.checkpoint.dir`` (see ``cabstat.workspace``), never to a machine-local path.
@@ -12,14 +12,15 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstat.operators.lookup import ZoneLookup
 from cabstat.plans import (
-    approx, basics, calendar, cleaning, demand, durations, fares, feed, forecast, ingest, layout, outliers, quality,
-    report, routes, zones,
+    approx, basics, calendar, cleaning, demand, durations, fares, feed, forecast, ingest, layout, near_equal, outliers,
+    place_time, quality, report, reports, routes, summaries, waiting, zones,
 )
 from cabstat.schema import ZONE_SCHEMA
-from cabstat.sources.tables import TRIPS, ZONES, read_trip_lines, read_trips, read_zones, table_path
+from cabstat.sources.tables import TRIPS, ZONES, read_trip_lines, read_trip_reports, read_trips, read_zones, table_path
 from cabstat.sources.zone_csv import read_zone_csv, write_zone_csv
 from cabstat.streaming import jobs as streaming_jobs
 from cabstat.workspace import run_folder
@@ -69,6 +70,46 @@ def monthly_trip_report(
     )
 
 
+def trips_by_place_and_time(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = _out(spark, "trips_by_place_and_time", out_dir)
+    return place_time.file_spans(spark, place_time.rewrite_by_place_and_time(read_trips(spark, tables_dir), folder))
+
+
+# --- repeated, waiting and reported trips ------------------------------------------
+
+
+def near_equal_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return near_equal.near_equal_trips(read_trips(spark, tables_dir))
+
+
+def idle_before_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return waiting.idle_before_pickup(read_trips(spark, tables_dir))
+
+
+def range_summaries(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, month: str = cleaning.REPORT_MONTH
+) -> DataFrame:
+    """Stores a summary per date, then answers every range of the month from these alone."""
+    folder = summaries.write_daily_summaries(read_trips(spark, tables_dir), _out(spark, "daily_summaries", out_dir))
+    return summaries.summarize_ranges(summaries.read_daily_summaries(spark, folder), summaries.ranges_within(spark, month))
+
+
+def corrected_daily_totals(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, days_per_run: int = 14
+) -> DataFrame:
+    """Applies all reports in order of arrival, some days of deliveries at a time."""
+    folder = _out(spark, "daily_totals", out_dir)
+    received = read_trip_reports(spark, tables_dir)
+    run = F.floor(F.unix_date(F.to_date("received_at")) / days_per_run)
+    for (number,) in sorted(received.select(run).distinct().collect()):
+        reports.apply_reports(received.where(run == number), folder)
+    return reports.read_daily_totals(spark, folder)
+
+
+def reconcile_trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.reconcile_trip_reports(read_trip_reports(spark, tables_dir), read_trips(spark, tables_dir))
+
+
 # --- raw feed ingest ---------------------------------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables in a tables folder: ``trips``, ``zones`` and ``trip_lines``.
+"""Parquet tables in a tables folder: ``trips``, ``zones``, ``trip_lines`` and ``trip_reports``.
 
 Each table is one Parquet file or folder named ``<table>.parquet`` inside the folder.
 The stored schema is used as is; nothing is cast on read, so Catalyst can prune the
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TRIPS = "trips"
 ZONES = "zones"
 TRIP_LINES = "trip_lines"
+TRIP_REPORTS = "trip_reports"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,3 +33,7 @@ def read_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TRIP_LINES)
+
+
+def read_trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, TRIP_REPORTS)

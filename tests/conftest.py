@@ -37,7 +37,7 @@ def scratch():
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in ("trips", "zones", "trip_lines"):
+    for name in ("trips", "zones", "trip_lines", "trip_reports"):
         path = f"{tables}/{name}.parquet"
         if os.path.isdir(path):
             path = f"{path}/*.parquet"

@@ -4,7 +4,8 @@ import pytest
 
 from cabstat import jobs
 from cabstat.plans import (
-    basics, calendar, cleaning, demand, durations, fares, feed, ingest, layout, outliers, quality, report, routes, zones,
+    basics, calendar, cleaning, demand, durations, fares, feed, ingest, layout, near_equal, outliers, quality, report, reports,
+    routes, waiting, zones,
 )
 from cabstat.streaming import jobs as streaming
 from tests.compare import assert_same_rows
@@ -64,6 +65,9 @@ CASES = {
     "monthly_zone_revenue": (jobs.monthly_zone_revenue, fares.MONTHLY_ZONE_REVENUE_SQL),
     "trips_under_way_per_date": (jobs.trips_under_way_per_date, demand.TRIPS_UNDER_WAY_PER_DATE_SQL),
     "zone_hour_demand": (jobs.zone_hour_demand, demand.ZONE_HOUR_DEMAND_SQL),
+    "near_equal_trips": (jobs.near_equal_trips, near_equal.NEAR_EQUAL_TRIPS_SQL),
+    "idle_before_pickup": (jobs.idle_before_pickup, waiting.IDLE_BEFORE_PICKUP_SQL),
+    "reconcile_trip_reports": (jobs.reconcile_trip_reports, reports.RECONCILED_TRIP_REPORTS_SQL),
     "parquet_scan": (jobs.trip_table, basics.ALL_TRIPS_SQL),
     "repartition": (jobs.partition_spread, basics.PARTITION_SPREAD_SQL),
     "temp_view": (jobs.view_round_trip, basics.ALL_ZONES_SQL),
@@ -124,6 +128,7 @@ def test_session_time_zone_does_not_matter(spark, name):
 
 
 WRITING_CASES = {
+    "corrected_daily_totals": (jobs.corrected_daily_totals, reports.CORRECTED_DAILY_TOTALS_SQL),
     "clean_month_trips": (jobs.clean_month_trips, cleaning.CLEAN_MONTH_TRIPS_SQL),
     "merge_feed_into_trips": (jobs.merge_feed_into_trips, feed.MERGED_FEED_SQL),
     "raw_files_report": (jobs.raw_files_report, report.RAW_FILES_REPORT_SQL),
