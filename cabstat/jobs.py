@@ -132,8 +132,8 @@ def late_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_feed_into_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     folder = _out(spark, "merged_trips", out_dir)
-    merged = feed.merge_feed(read_trips(spark, tables_dir), read_trip_lines(spark, tables_dir))
-    merged.write.mode("overwrite").parquet(folder)
+    feed.with_origin(read_trips(spark, tables_dir)).write.mode("overwrite").parquet(folder)
+    feed.append_feed(folder, read_trip_lines(spark, tables_dir))
     return spark.read.parquet(folder)
 
 

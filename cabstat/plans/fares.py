@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstat.functions.money import MONEY, sum_of_dollars
 from cabstat.operators.frequency import with_share
 from cabstat.operators.lookup import ZoneLookup
 from cabstat.schema import FARE, PICKUP, PU_LOCATION, TOTAL
@@ -14,10 +15,10 @@ def payment_type_summary(trips: DataFrame) -> DataFrame:
     """Per payment type: trips, share, fare and tip totals, and voided (negative total) trips.
 
     One aggregation over a single scan; a null payment type is a group of its own.
-    Money is summed as decimals of whole cents, so sums are exact and do not depend on the
+    Money is summed in whole cents, so sums are exact and do not depend on the
     order of the rows; NaN amounts are left out.
     """
-    dollars = lambda name: F.sum(F.col(name).try_cast("decimal(18,2)")).cast("double")
+    dollars = lambda name: F.when(F.count(F.col(name).try_cast(MONEY)) > 0, sum_of_dollars(name)).cast("double")
     per_type = trips.groupBy(F.col("payment_type")).agg(
         F.count(F.lit(1)).alias("n_trips"),
         dollars(FARE).alias("fare_total"),
@@ -44,15 +45,13 @@ MONEY_COLUMNS = [
 def monthly_zone_revenue(trips: DataFrame, lookup: ZoneLookup) -> DataFrame:
     """Trips and exact totals of all money columns per pickup month and zone id.
 
-    Amounts are rounded to the cent and added as decimals; null, NaN and infinite ones add
+    Amounts are rounded to the cent and added without error; null, NaN and infinite ones add
     nothing. Trips without a pickup id are a group of their own in each month. Trips are
     added up before the zone names are joined.
     """
-    cents = "decimal(28,2)"
-    totals = {c: F.coalesce(F.sum(F.col(c).try_cast(cents)), F.lit(0)).cast(cents).alias(c) for c in MONEY_COLUMNS}
     per_zone = trips.groupBy(
         F.trunc(F.to_date(PICKUP), "month").alias("revenue_month"), F.col(PU_LOCATION).alias("pu_location_id")
-    ).agg(F.count(F.lit(1)).alias("n_trips"), *totals.values())
+    ).agg(F.count(F.lit(1)).alias("n_trips"), *[sum_of_dollars(c).alias(c) for c in MONEY_COLUMNS])
     named = lookup.attach(per_zone, "pu_location_id", zone_as="zone", missing_zone="Unknown")
     return named.select("revenue_month", "pu_location_id", "zone", "n_trips", *MONEY_COLUMNS)
 

@@ -12,6 +12,9 @@ from cabstat.schema import DO_LOCATION, LINE_NO, PICKUP, PU_LOCATION, SOURCE_FIL
 # Lines of one file that a single task looks at in order.
 LINES_PER_BLOCK = 100_000
 
+# Largest delivery whose keys, four columns of 24 bytes, are sent to every task.
+MAX_BROADCAST_TRIPS = 1_000_000
+
 SAME_TRIP = [VENDOR, PICKUP, PU_LOCATION, DO_LOCATION]
 
 
@@ -49,25 +52,48 @@ WHERE tpep_pickup_datetime < newest_pickup - INTERVAL 1 DAY
 """
 
 
-def merge_feed(trips: DataFrame, lines: DataFrame) -> DataFrame:
-    """The trip table plus one row for each feed trip that it doesn't hold yet.
+def new_trips(trips: DataFrame, lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_TRIPS) -> DataFrame:
+    """One row for each feed trip that ``trips`` doesn't hold, with the line it comes from.
 
     Two records are the same trip when vendor, pickup time and both places are equal, null
     equal to null. Of several lines for one trip, the first by file name and line number is
-    taken. ``source_file`` and ``line_no`` say where an added row comes from; a table that
-    has them already, the result of an earlier merge, keeps them, and merging the same feed
-    again adds nothing.
+    taken. A delivery of up to ``max_broadcast_rows`` lines is sent to where the table's rows
+    lie, so that these are not shuffled; only a larger one is joined by shuffling both.
     """
     feed = good_trips(lines)
     first = feed.groupBy(*SAME_TRIP).agg(
         F.min(F.struct(SOURCE_FILE, LINE_NO, *[c for c in feed.columns if c not in (SOURCE_FILE, LINE_NO, *SAME_TRIP)])).alias("_line")
     ).select(*SAME_TRIP, "_line.*")
+    same = lambda a, b: [a[c].eqNullSafe(b[f"_held_{c}"]) for c in SAME_TRIP]
     held = trips.select(*[F.col(c).alias(f"_held_{c}") for c in SAME_TRIP])
-    same = [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in SAME_TRIP]
-    added = first.join(held, same, "left_anti")
-    if SOURCE_FILE not in trips.columns:
-        trips = trips.withColumns({SOURCE_FILE: F.lit(None).cast("string"), LINE_NO: F.lit(None).cast("bigint")})
-    return trips.unionByName(added, allowMissingColumns=True)
+    if lines.select(LINE_NO).limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        delivered = first.select(*SAME_TRIP)
+        held = F.broadcast(held.join(F.broadcast(delivered), same(delivered, held), "left_semi").distinct())
+    return first.join(held, same(first, held), "left_anti")
+
+
+def merge_feed(trips: DataFrame, lines: DataFrame) -> DataFrame:
+    """The trip table plus the feed's ``new_trips``.
+
+    ``source_file`` and ``line_no`` say where an added row comes from; a table that has them
+    already, the result of an earlier merge, keeps them. Merging the same feed again adds
+    nothing.
+    """
+    return with_origin(trips).unionByName(new_trips(trips, lines), allowMissingColumns=True)
+
+
+def with_origin(trips: DataFrame) -> DataFrame:
+    """``trips`` with ``source_file`` and ``line_no``, null where the table doesn't have them."""
+    if SOURCE_FILE in trips.columns:
+        return trips
+    return trips.withColumns({SOURCE_FILE: F.lit(None).cast("string"), LINE_NO: F.lit(None).cast("bigint")})
+
+
+def append_feed(folder: str, lines: DataFrame) -> None:
+    """Adds the feed's new trips to the trip table in ``folder``, whose files stay as they are."""
+    held = lines.sparkSession.read.parquet(folder)
+    added = held.limit(0).unionByName(new_trips(held, lines), allowMissingColumns=True)
+    added.write.mode("append").parquet(folder)
 
 
 MERGED_FEED_SQL = f"""

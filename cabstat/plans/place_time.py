@@ -15,8 +15,9 @@ MIN_FILES = 64
 ROWS_PER_FILE = 1_000_000
 
 
-def _step(value: Column, limits: list) -> Column:
-    return F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit <= value)) if limits else F.lit(0)
+def _step(value: Column, limits: list | None) -> Column:
+    """How many of the limits the value has reached; 0 for null."""
+    return F.coalesce(sum([(value >= limit).cast("int") for limit in limits or []], F.lit(0)), F.lit(0))
 
 
 def _interleaved(a: Column, b: Column) -> Column:
@@ -36,8 +37,8 @@ def rewrite_by_place_and_time(trips: DataFrame, folder: str) -> str:
         F.percentile_approx(epoch_micros(PICKUP), shares).alias("times"), F.percentile_approx(PU_LOCATION, shares).alias("zones"),
         F.count(F.lit(1)).alias("n"),
     ).first()
-    place = _interleaved(_step(epoch_micros(PICKUP), limits.times), _step(F.col(PU_LOCATION), limits.zones))
-    curve = trips.withColumn("_curve", place).repartitionByRange(max(MIN_FILES, limits.n // ROWS_PER_FILE), "_curve", PICKUP)
+    steps = trips.withColumns({"_time": _step(epoch_micros(PICKUP), limits.times), "_zone": _step(F.col(PU_LOCATION), limits.zones)})
+    curve = steps.withColumn("_curve", _interleaved(F.col("_time"), F.col("_zone"))).drop("_time", "_zone").repartitionByRange(max(MIN_FILES, limits.n // ROWS_PER_FILE), "_curve", PICKUP)
     ordered = curve.sortWithinPartitions("_curve", PICKUP).drop("_curve")
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
     return folder

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cabstat.functions.money import MONEY
 from cabstat.functions.time import pickup_date
 from cabstat.schema import PICKUP, TOTAL
 
 TRIP, REVISION, RECEIVED, WITHDRAWN = "trip_id", "revision", "received_at", "withdrawn"
-MONEY = "decimal(28,2)"
 TRIPS_PER_SHELF = 1_000_000
 _TOTALS = f"n_trips bigint, revenue {MONEY}, pickup_date date"
 

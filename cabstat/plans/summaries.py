@@ -16,8 +16,8 @@ from cabstat.functions.time import duration_hours, month_bounds, pickup_date
 from cabstat.schema import DO_LOCATION, DROPOFF, PICKUP, PU_LOCATION
 
 SUMMARY = "n_trips bigint, n_timed bigint, routes binary, hours binary, pickup_date date"
-# A standard error of 0.8 % in the number of routes, and ranks within 0.3 %.
-ROUTE_SKETCH_BITS = 14
+# A standard error of 1.1 % in the number of routes, and ranks within 0.3 %.
+ROUTE_SKETCH_BITS = 13
 DURATION_SKETCH_SIZE = 1_000
 
 

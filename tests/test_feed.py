@@ -1,8 +1,11 @@
 """Late lines, merging and the raw report on hand-made feeds (all lines are invented)."""
 
+import os
+
 from cabstat.plans import feed, report
 from cabstat.schema import TRIP_LINE_SCHEMA, ZONE_SCHEMA
 from cabstat.sources.zone_csv import read_zone_csv, write_zone_csv
+from tests.compare import plan_text
 from tests.test_ingest import _line
 from tests.trips import trips, zones
 
@@ -39,3 +42,24 @@ def test_raw_report(spark, scratch):
     assert (row.least_frequent_zone, row.least_frequent_zone_trips) == (None, 1)
     empty = report.raw_files_report(_lines(spark, []), names).first()
     assert tuple(empty) == (0, 0, None, None, None, None, None, None)
+
+
+def test_a_small_delivery_does_not_shuffle_the_trip_table(spark, scratch):
+    trips(spark, [{"tpep_pickup_datetime": "2025-11-05 10:00:00", "PULocationID": i} for i in range(50)]).write.parquet(f"{scratch}/t")
+    held, lines = spark.read.parquet(f"{scratch}/t"), _lines(spark, [_line(2)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(feed.new_trips(held, lines))
+        many = feed.new_trips(held, lines, max_broadcast_rows=0)
+        assert "SortMergeJoin" not in text and "SortMergeJoin" in plan_text(many)
+        assert many.count() == feed.new_trips(held, lines).count() == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_appending_leaves_the_table_files_as_they_are(spark, scratch):
+    feed.with_origin(trips(spark, [{"tpep_pickup_datetime": "2025-11-05 10:00:00"}])).write.parquet(f"{scratch}/t")
+    before = {f for f in os.listdir(f"{scratch}/t") if f.startswith("part")}
+    for _ in range(2):
+        feed.append_feed(f"{scratch}/t", _lines(spark, [_line(2), _line(3)]))
+        assert before < set(os.listdir(f"{scratch}/t")) and spark.read.parquet(f"{scratch}/t").count() == 2
