@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cabstat.operators.lookup import ZoneLookup
 from cabstat.plans import (
-    approx, basics, calendar, cleaning, demand, durations, fares, feed, forecast, ingest, layout, near_equal, outliers,
-    place_time, quality, report, reports, routes, summaries, waiting, zones,
+    approx, basics, breaks, calendar, cleaning, demand, durations, fares, feed, forecast, ingest, layout, near_equal, outliers,
+    place_time, publish, quality, report, reports, routes, summaries, waiting, zone_forecast, zones,
 )
 from cabstat.schema import ZONE_SCHEMA
 from cabstat.sources.tables import TRIPS, ZONES, read_trip_lines, read_trip_reports, read_trips, read_zones, table_path
@@ -110,6 +110,18 @@ def reconcile_trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reconcile_trip_reports(read_trip_reports(spark, tables_dir), read_trips(spark, tables_dir))
 
 
+def demand_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breaks.demand_breaks(read_trips(spark, tables_dir))
+
+
+def publishable_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish.publishable_trip_counts(read_trips(spark, tables_dir), _lookup(spark, tables_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_forecast.zone_demand_forecast(read_trips(spark, tables_dir), read_zones(spark, tables_dir))
+
+
 # --- raw feed ingest ---------------------------------------------------------------
 
 

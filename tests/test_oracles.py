@@ -4,8 +4,8 @@ import pytest
 
 from cabstat import jobs
 from cabstat.plans import (
-    basics, calendar, cleaning, demand, durations, fares, feed, ingest, layout, near_equal, outliers, quality, report, reports,
-    routes, waiting, zones,
+    basics, breaks, calendar, cleaning, demand, durations, fares, feed, ingest, layout, near_equal, outliers, publish, quality, report,
+    reports, routes, waiting, zones,
 )
 from cabstat.streaming import jobs as streaming
 from tests.compare import assert_same_rows
@@ -65,6 +65,8 @@ CASES = {
     "monthly_zone_revenue": (jobs.monthly_zone_revenue, fares.MONTHLY_ZONE_REVENUE_SQL),
     "trips_under_way_per_date": (jobs.trips_under_way_per_date, demand.TRIPS_UNDER_WAY_PER_DATE_SQL),
     "zone_hour_demand": (jobs.zone_hour_demand, demand.ZONE_HOUR_DEMAND_SQL),
+    "demand_breaks": (jobs.demand_breaks, breaks.DEMAND_BREAKS_SQL),
+    "publishable_trip_counts": (jobs.publishable_trip_counts, publish.PUBLISHABLE_TRIP_COUNTS_SQL),
     "near_equal_trips": (jobs.near_equal_trips, near_equal.NEAR_EQUAL_TRIPS_SQL),
     "idle_before_pickup": (jobs.idle_before_pickup, waiting.IDLE_BEFORE_PICKUP_SQL),
     "reconcile_trip_reports": (jobs.reconcile_trip_reports, reports.RECONCILED_TRIP_REPORTS_SQL),
