@@ -23,6 +23,7 @@ from cabstat.schema import ZONE_SCHEMA
 from cabstat.sources.tables import TRIPS, ZONES, read_trip_lines, read_trip_reports, read_trips, read_zones, table_path
 from cabstat.sources.zone_csv import read_zone_csv, write_zone_csv
 from cabstat.streaming import jobs as streaming_jobs
+from cabstat.streaming import quiet
 from cabstat.workspace import run_folder
 
 
@@ -457,6 +458,10 @@ def stream_trips_on_day(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return streaming_jobs.trips_on_day(spark, folders)
 
 
+def stream_quiet_zones(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return quiet.quiet_zones(spark, _stream_folders(spark, "stream_quiet_zones", tables_dir, "trips", out_dir))
+
+
 def stream_hourly_counts_watermark(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from cabstat.plans import (
     reports, routes, waiting, zones,
 )
 from cabstat.streaming import jobs as streaming
+from cabstat.streaming import quiet
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
 
@@ -141,6 +142,7 @@ WRITING_CASES = {
 }
 
 STREAM_CASES = {
+    "stream_quiet_zones": (jobs.stream_quiet_zones, quiet.QUIET_ZONES_SQL),
     "stream_ingest_trips": (jobs.stream_ingest_trips, streaming.INGESTED_TRIPS_SQL),
     "stream_trips_per_date": (jobs.stream_trips_per_date, streaming.TRIPS_PER_DATE_SQL),
     "stream_longest_trip": (jobs.stream_longest_trip, streaming.LONGEST_TRIP_SQL),

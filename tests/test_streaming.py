@@ -10,9 +10,10 @@ from cabstat.operators.lookup import ZoneLookup
 from cabstat.plans import calendar, durations, ingest, zones as zone_plans
 from cabstat.schema import TRIP_SCHEMA
 from cabstat.streaming import jobs as stream
+from cabstat.streaming import quiet
 from cabstat.streaming.snapshots import SnapshotTable
 from tests.compare import assert_same_rows
-from tests.conftest import tables_dir
+from tests.conftest import duck, tables_dir
 from tests.trips import trips as make_trips
 
 
@@ -189,3 +190,31 @@ def test_continuous_mode_reads_what_is_committed(spark, scratch, odd):
     finally:
         query.stop()
     assert_same_rows(stream.ingest_trips(spark, folders).collect(), trips.collect())
+
+
+def test_quiet_zones_over_batches_and_a_restart(spark, scratch, odd):
+    trips, _ = odd
+    result = _two_runs(spark, scratch, trips, quiet.quiet_zones)
+    assert_same_rows(result.collect(), duck(tables_dir("odd")).sql(quiet.QUIET_ZONES_SQL).fetchall())
+    # Raised once and not withdrawn since: exactly the spells of the result.
+    alerts = quiet.quiet_alerts(spark, f"{scratch}/sink")
+    stands = F.sum(F.when(F.col("change") == "raised", 1).otherwise(-1))
+    open_alerts = alerts.groupBy("pu_location_id", "quiet_from").agg(stands.alias("n"), F.max("batch_id"))
+    assert {r.n for r in open_alerts.collect()} == {0, 1}
+    assert_same_rows(open_alerts.where("n = 1").select("pu_location_id", "quiet_from").collect(), result.select("pu_location_id", "quiet_from").collect())
+
+
+def test_late_trips_correct_a_quiet_spell(spark, scratch):
+    folders = _folders(scratch, f"{scratch}/landing")
+    os.makedirs(folders.landing_dir)
+    seen = []
+    for hours in ([0, 30], [12], [6, 36.0001], [18, 24]):
+        at = lambda h: f"2025-11-0{int(1 + h // 24)} {int(h % 24):02d}:00:{'01' if h % 1 else '00'}"
+        make_trips(spark, [{"tpep_pickup_datetime": at(h), "PULocationID": 7} for h in hours]).coalesce(1).write.parquet(f"{scratch}/new-{len(seen)}")
+        (name,) = [f for f in os.listdir(f"{scratch}/new-{len(seen)}") if f.endswith(".parquet")]
+        os.rename(f"{scratch}/new-{len(seen)}/{name}", f"{folders.landing_dir}/{name}")
+        seen.append([(r.quiet_from.hour, r.quiet_hours) for r in quiet.quiet_zones(spark, folders).orderBy("quiet_from").collect()])
+    # Six hours exactly aren't quiet, a second more is.
+    assert seen == [[(0, 30.0)], [(0, 12.0), (12, 18.0)], [(12, 18.0), (6, 6 + 1 / 3600)], [(6, 6 + 1 / 3600)]]
+    changes = [(r.quiet_from.hour, r.change) for r in quiet.quiet_alerts(spark, folders.sink_dir).orderBy("batch_id", "quiet_from").collect()]
+    assert changes == [(0, "raised"), (12, "raised"), (0, "withdrawn"), (6, "raised"), (12, "withdrawn")]
