@@ -3,7 +3,9 @@ from collections import defaultdict
 
 import pytest
 
+from cabstat.llm import exact_dedup
 from cabstat.llm.exact_dedup import exact_groups
+from cabstat.llm.store import stored
 
 
 def lowered(text):
@@ -31,3 +33,15 @@ def test_repeated_and_missing_ids(docs):
         (0, 0, 1, True), (0, 1, 3, False), (1, 1, 3, True), (1, 1, 3, True)
     ]
     assert exact_groups(docs([])).count() == 0
+
+
+def test_only_hot_texts_are_merged_across_runs(spark, docs, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(exact_dedup, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    rows = [(i, f"text {i % 500}") for i in range(1500)] + [(10_000 + i, "hot") for i in range(900)]
+    found = exact_groups(docs(rows)).groupBy("group_size").count().collect()
+    assert {tuple(r) for r in found} == {(3, 1500), (900, 900)}
+    runs = kept["sorted-contents"]
+    # Neighbours alone found all groups of three; the hot text lay in several runs.
+    assert runs.where("group_size = 3 and first_of_hot_run is null").count() == 1500
+    assert runs.where("first_of_hot_run").count() > 10
