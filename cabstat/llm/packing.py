@@ -20,7 +20,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +37,13 @@ GPT2_SPLIT = (
 def encoder(tokenizer_path: str) -> Callable[[str], np.ndarray]:
     """Text to token ids, as the byte-level BPE ``tokenizer.json`` at this path defines.
 
-    The file's ranks are run by tiktoken, which gives the same ids several times faster.
+    The file's ranks are run by tiktoken, which gives the same ids several times faster. It
+    gives up on white space of many thousand characters; such texts take the slower way.
     """
+    # Needed in tasks only.
+    import tiktoken
+    from tokenizers import Tokenizer
+
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = json.load(file)
     if spec["model"]["type"] != "BPE" or (spec["pre_tokenizer"] or {}).get("type") != "ByteLevel":
@@ -57,7 +61,15 @@ def encoder(tokenizer_path: str) -> Callable[[str], np.ndarray]:
     encoding = tiktoken.Encoding(
         "corpus", pat_str=GPT2_SPLIT, mergeable_ranks=ranks, special_tokens=special
     )
-    return functools.partial(encoding.encode_to_numpy, allowed_special="all")
+    slower = Tokenizer.from_file(tokenizer_path)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(slower.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def pieces_of(length: int, capacity: int, waste: float) -> Iterator[tuple[int, int, int]]:

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from cabstat.llm.packing import encoder, pack_documents, pieces_of
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-TEXTS = ["", None, "short text", "don't  stop\n\n<|endoftext|> now", "één naïve Wörter 北京 🎉", "word " * 5000, "x" * 3000]
+TEXTS = ["", None, "short text", "don't  stop\n\n<|endoftext|> now", "één naïve Wörter 北京 🎉", "word " * 5000, "x" * 3000, "a" + "\n" * 100_000 + "b"]
 
 
 def test_ids_are_those_of_the_tokenizer_file():
