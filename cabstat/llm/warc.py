@@ -33,6 +33,7 @@ IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_BYTES = 1 << 30
 GAP_BYTES = 64 << 10
 RANGE_BYTES = 4 << 20
+TASK_BYTES = 32 << 20
 
 
 def payload_digest(payload: bytes) -> str:
@@ -85,18 +86,18 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     The payload is the html in UTF-8, empty for null. Of pages with equal payloads of at
     least ``min_revisit_bytes`` the smallest page_id gets a response record and the others
     revisits; smaller payloads are always responses. Rows that repeat a page_id each get a
-    record of the same type. Control characters and blanks in URLs are percent-encoded;
+    record, by their own payload. Control characters and blanks in URLs are percent-encoded;
     rows with a null page_id are left out, as a record needs an id. No pages, no files.
     """
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
-    ).where("page_id is not null")
-    digests = rows.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("size"))
+    ).where("page_id is not null").withColumn("digest", F.sha1("html"))
+    digests = rows.select("page_id", "digest", F.octet_length("html").alias("size"))
     digests = stored(digests.where(F.col("size") >= min_revisit_bytes), "payload-digests")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = stored(
-        digests.join(firsts, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct(), "revisits"
+        digests.join(firsts, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits"
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
-    return stored(rows.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to").mapInArrow(write, INDEX), "archive-index")
+    return stored(rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to").mapInArrow(write, INDEX), "archive-index")
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
@@ -162,7 +163,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
         if wanted:
             yield parsed(wanted)
 
-    ranges = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is tiny beside what it leads to: the records' size says how many tasks read them.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = 1 + size // TASK_BYTES
+    ranges = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ranges.mapInArrow(read, RECORDS)
 
 

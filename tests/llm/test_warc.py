@@ -40,3 +40,10 @@ def test_damage_is_noticed():
     assert parse_record(record)[-1] == "text"
     with pytest.raises(ValueError, match="damaged"):
         parse_record(record.replace(b"text\r", b"tent\r"))
+
+
+def test_a_page_captured_twice_keeps_its_own_text(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "same", ""), (5, "u", "same", ""), (5, "u", "own", ""), (5, "u", "own", "")], PAGES)
+    index = write_archives(pages, f"file://{scratch}/a")
+    found = sorted((r.page_id, r.record_type, r.payload or "") for r in read_archives(index, f"file://{scratch}/a").collect())
+    assert found == [(1, "response", "same"), (5, "response", "own"), (5, "response", "own"), (5, "revisit", "")]
