@@ -137,10 +137,12 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     A passage is a run of whole lines with at least ``min_words`` words in all that occurs
     more than once, in one document or in several. Its first copy stays. White space
-    within a line makes no difference, and blank lines between removed lines go too. Every row is returned with all its columns, also one whose text is now empty;
-    null texts and rows with a null doc_id stay as they are. Rows that repeat a doc_id
+    within a line makes no difference, and blank lines between removed lines go too. Every row
+    is returned with all its columns, also one whose text is now empty; ``removed_lines`` of
+    an earlier run is replaced. Null texts and rows with a null doc_id stay as they are. Rows that repeat a doc_id
     count as one document each, and if they hold the first copy, all keep it.
     """
+    docs = docs.drop("removed_lines")
     spans = repeated_runs(docs, min_words).groupBy("doc_id").agg(
         F.collect_set(F.struct("first_line", "last_line")).alias("spans")
     )

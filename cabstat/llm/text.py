@@ -97,7 +97,14 @@ def words_of(block: Block) -> Words:
     ends[:-1] &= ~inside[1:] | edge[1:n]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     rows = np.searchsorted(block.bounds, starts, "right") - 1
-    return Words(run_hashes(data.astype(np.uint64), starts, ends), rows, starts, ends)
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):  # a long text takes no more memory at once than a block
+        stop = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK_BYTES, "right")))
+        first = starts[at]
+        hashes[at:stop] = run_hashes(data[first : ends[stop - 1]].astype(np.uint64), starts[at:stop] - first, ends[at:stop] - first)
+        at = stop
+    return Words(hashes, rows, starts, ends)
 
 
 def shingles_of(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -53,3 +53,11 @@ def test_first_copy_stays_and_short_lines_stay(docs):
 def test_a_line_repeated_in_one_text(docs):
     long = " ".join(f"word{i}" for i in range(60))
     assert without_repeated_lines(docs([(1, "\n".join([long] * 5))])).first().text == long
+
+
+def test_running_it_again_changes_nothing(docs):
+    long = " ".join(f"word{i}" for i in range(60))
+    once = without_repeated_lines(docs([(1, long), (2, f"a\n{long}")]))
+    again = without_repeated_lines(once)
+    assert again.columns == once.columns
+    assert {(r.doc_id, r.text, r.removed_lines) for r in again.collect()} == {(1, long, 0), (2, "a", 0)}
