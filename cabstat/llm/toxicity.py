@@ -1,21 +1,23 @@
 """Toxic spans by a linear-chain conditional random field.
 
-Labels mark whole documents, so tokens are labelled first: a word, or the beginning of a
-word, that is many times more frequent in toxic documents than in others marks its tokens
-as toxic there. The field has two states, clean and toxic. A token's weight of evidence is
-the log odds of the strongest such feature it shows; the field weighs it against its
-neighbours through the transitions.
-
-Most tokens show no evidence, and a run of them multiplies the same 2 x 2 matrix again and
-again. Forward and backward messages therefore jump from one token with evidence to the
-next by a power of that matrix: exact marginals, at a cost that follows the evidence, not
-the text's length.
+The field has two states, clean and toxic. A token speaks for toxic by the weights of its
+features, the word and its beginnings; entering a toxic stretch costs more than staying in
+one, so a doubtful word is tagged beside clearer ones and left alone elsewhere.
+
+Labels mark whole documents: a clean one has no toxic token, a toxic one has at least one. The
+field is fitted to just that. Summing over all taggings of the tokens gives the probability
+that none is toxic, which is a document's score, and each token's marginal.
+
+Most tokens show no known feature. A toxic stretch may go on over them but not begin there,
+and a run of them multiplies the same 2 x 2 matrix again and again. Forward and backward
+messages therefore jump from one token with evidence to the next by a power of that matrix:
+exact marginals, at a cost that follows the evidence, not the text's length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,11 @@ from cabstat.llm.store import stored
 from cabstat.llm.text import Block, mixed, run_hashes, text_blocks, words_of
 
 PREFIXES = (4, 5, 6)
+# A feature is known if so many labelled toxic documents show it, and so much more often.
 MIN_DOCS = 5
-MIN_LOG_ODDS = 3.5
+MIN_LOG_ODDS = 2.0
+# Pull of the weights towards 0, against one document each: few documents prove little.
+PRIOR = 1.0
 
 
 @dataclass
@@ -42,6 +47,13 @@ class Tokens:
     n_rows: int
 
 
+def lowered(block: Block) -> Block:
+    """The block with A-Z and À-Þ in lower case, every letter at its place."""
+    data, before = block.data, np.concatenate([[0], block.data[:-1]])
+    upper = (data >= 65) & (data <= 90) | (before == 0xC3) & (data >= 0x80) & (data <= 0x9E) & (data != 0x97)
+    return Block(block.first_row, np.where(upper, data + 32, data).astype(np.uint8), block.bounds)
+
+
 def tokens_of(block: Block) -> Tokens:
     """Words without the ASCII signs at their ends; features: the word and its beginnings."""
     words = words_of(block)
@@ -63,63 +75,60 @@ def tokens_of(block: Block) -> Tokens:
 
 @dataclass
 class Evidence:
-    """Tokens with evidence, in text order: row, place, and log odds."""
+    """Tokens with known features, in text order: row, place and features (the last stands for none)."""
 
     rows: np.ndarray
     places: np.ndarray
-    odds: np.ndarray
+    features: np.ndarray
     lengths: np.ndarray
 
 
 @dataclass
 class ToxicSpanModel:
-    """Log odds by feature hash (sorted), and the field's few parameters.
-
-    ``parameters``: weight of the log odds, and of toxic states without evidence, of
-    staying toxic and of staying clean. ``document``: bias and weights from the strongest
-    evidence (log odds times marginal) and the expected number of toxic tokens to the
-    document's log odds.
-    """
+    """Feature hashes (sorted), their weights and a final 0, and the costs of entering and staying."""
 
     hashes: np.ndarray
-    odds: np.ndarray
-    parameters: np.ndarray = field(default_factory=lambda: np.array([1.0, -3.0, 0.5, 0.5]))
-    document: np.ndarray = field(default_factory=lambda: np.array([-3.0, 0.5, 0.5]))
+    weights: np.ndarray
+    entering: float = -4.0
+    staying: float = -1.0
 
     def evidence(self, tokens: Tokens) -> tuple[Evidence, np.ndarray]:
         """The tokens that show a known feature, and their indices."""
-        best = np.zeros(len(tokens.rows))
-        if len(self.hashes):
-            for feature in tokens.features:
-                at = np.minimum(np.searchsorted(self.hashes, feature), len(self.hashes) - 1)
-                best = np.maximum(best, np.where(self.hashes[at] == feature, self.odds[at], 0))
-        at = np.flatnonzero(best)
+        none = len(self.hashes)
+        found = np.full(tokens.features.shape, none)
+        if none:
+            at = np.minimum(np.searchsorted(self.hashes, tokens.features), none - 1)
+            found = np.where(self.hashes[at] == tokens.features, at, none)
+        # A word no longer than a beginning is one feature, not several.
+        found[1:][tokens.features[1:] == tokens.features[0]] = none
+        at = np.flatnonzero((found != none).any(axis=0))
         lengths = np.bincount(tokens.rows, minlength=tokens.n_rows)
-        return Evidence(tokens.rows[at], tokens.places[at], best[at], lengths), at
+        return Evidence(tokens.rows[at], tokens.places[at], found[:, at].T, lengths), at
+
+    def read(self, evidence: Evidence) -> tuple[np.ndarray, np.ndarray]:
+        """P(toxic) of each token with evidence, and of each row that any of its tokens is."""
+        own = self.weights[evidence.features].sum(axis=1)
+        toxic, log_z = marginals(evidence, own, self.entering, self.staying)
+        return toxic, -np.expm1(-log_z)
 
 
-def _powers(matrix: np.ndarray, exponents: np.ndarray) -> np.ndarray:
-    """matrix ** exponent, each divided by a positive number of its own."""
-    values, vectors = np.linalg.eig(matrix)
-    values, vectors = values.real, vectors.real
-    scaled = (values / np.abs(values).max())[None, :] ** exponents[:, None]
-    return np.einsum("ij,nj,jk->nik", vectors, scaled, np.linalg.inv(vectors))
+def _across(gaps: np.ndarray, staying: float) -> np.ndarray:
+    """What so many tokens without evidence do to (clean, toxic): toxic may go on or end, but not begin."""
+    stay = np.exp(staying)
+    lasts = stay**gaps
+    return np.stack([np.ones(len(gaps)), np.zeros(len(gaps)), (1 - lasts) / (1 - stay), lasts], axis=1).reshape(-1, 2, 2)
 
 
-def marginals(evidence: Evidence, parameters: np.ndarray) -> tuple[np.ndarray, float]:
-    """P(toxic) of each token with evidence, and the sum over rows of log Z.
+def marginals(evidence: Evidence, own: np.ndarray, entering: float, staying: float) -> tuple[np.ndarray, np.ndarray]:
+    """P(toxic) of each token with evidence, and log Z of each row.
 
-    The state before a text's first token is clean.
+    The tagging without a toxic token has weight 1, so exp(-log Z) is its probability. The
+    state before a text's first token is clean.
     """
-    weight, bias, stay_toxic, stay_clean = parameters
-    move = np.exp(np.array([[stay_clean, 0.0], [0.0, stay_toxic]]))
-    neutral = move * np.exp([0.0, bias])
-    log_top = np.log(np.abs(np.linalg.eigvals(neutral)).max())
-    log_z = evidence.lengths.sum() * log_top
+    staying = min(staying, -0.05)
+    move = np.exp(np.array([[0.0, entering], [0.0, staying]]))
+    log_z = np.zeros(len(evidence.lengths))
     n = len(evidence.rows)
-    bare = np.ones(len(evidence.lengths), bool)
-    bare[evidence.rows] = False
-    log_z += np.log(_powers(neutral, evidence.lengths[bare].astype(float))[:, 0].sum(axis=1)).sum()
     if not n:
         return np.zeros(0), log_z
     new = np.ones(n, bool)
@@ -128,77 +137,63 @@ def marginals(evidence: Evidence, parameters: np.ndarray) -> tuple[np.ndarray, f
     counts = np.diff(np.append(starts, n))
     gaps = np.where(new, evidence.places, np.diff(evidence.places, prepend=0) - 1)
     tails = evidence.lengths[evidence.rows[starts]] - evidence.places[starts + counts - 1] - 1
-    jump, out = _powers(neutral, gaps.astype(float)), _powers(neutral, tails.astype(float))
-    here = np.exp(np.column_stack([np.zeros(n), bias + weight * evidence.odds]))
+    jump, out = _across(gaps, staying), _across(tails, staying)
+    here = np.exp(np.column_stack([np.zeros(n), np.clip(own, -30, 30)]))
+    step_in = np.einsum("nij,jk,nk->nik", jump, move, here)
     forward, backward = np.zeros((n, 2)), np.zeros((n, 2))
     state = np.tile([1.0, 0.0], (len(starts), 1))
+    totals = np.zeros(n)
     for step in range(counts.max()):
         on = np.flatnonzero(counts > step)
         i = starts[on] + step
-        message = np.einsum("ni,nij->nj", state[on], jump[i]) @ move * here[i]
-        total = message.sum(axis=1)
-        log_z += (np.log(total) - log_top).sum()
-        state[on] = forward[i] = message / total[:, None]
-    log_z += np.log(np.einsum("ni,nij->n", state, out)).sum()
+        message = np.einsum("ni,nij->nj", state[on], step_in[i])
+        totals[i] = message.sum(axis=1)
+        state[on] = forward[i] = message / totals[i, None]
+    np.add.at(log_z, evidence.rows, np.log(totals))
+    log_z[evidence.rows[starts]] += np.log(np.einsum("ni,nij->n", state, out))
     state = out.sum(axis=2)
     for step in range(counts.max() - 1, -1, -1):
         on = np.flatnonzero(counts > step)
         i = starts[on] + step
         backward[i] = state[on] / state[on].sum(axis=1, keepdims=True)
-        state[on] = np.einsum("nij,nj->ni", jump[i], (backward[i] * here[i]) @ move.T)
+        state[on] = np.einsum("nij,nj->ni", step_in[i], backward[i])
     joint = forward * backward
-    return joint[:, 1] / joint.sum(axis=1), log_z
-
-
-def _document_features(evidence: Evidence, toxic: np.ndarray) -> np.ndarray:
-    n = len(evidence.lengths)
-    strongest = np.zeros(n)
-    np.maximum.at(strongest, evidence.rows, toxic * evidence.odds)
-    return np.column_stack([np.ones(n), strongest, np.log1p(np.bincount(evidence.rows, toxic, n))])
-
-
-def _descend(loss, start: np.ndarray, steps: int = 30) -> np.ndarray:
-    """Gradient descent on a smooth loss of a few parameters, with numeric gradients."""
-    at, rate, value = start.astype(float), 0.5, loss(start)
-    for _ in range(steps):
-        gradient = np.array([(loss(at + h) - loss(at - h)) / 2e-4 for h in 1e-4 * np.eye(len(at))])
-        while rate > 1e-6:
-            there = at - rate * gradient
-            if (new := loss(there)) < value:
-                at, value, rate = there, new, rate * 1.5
-                break
-            rate /= 3
-    return at
-
-
-def _fit(model: ToxicSpanModel, evidence: Evidence, toxic_document: np.ndarray) -> None:
-    """Maximum likelihood of token labels, then of document labels, lightly regularised."""
-    truth = toxic_document[evidence.rows]
-    n, toxic = max(1, len(toxic_document)), int(truth.sum())
-    side_by_side = (evidence.rows[1:] == evidence.rows[:-1]) & (np.diff(evidence.places) == 1)
-    pairs = int((truth[1:] & truth[:-1] & side_by_side).sum())
-    at_end = int((truth & (evidence.places == evidence.lengths[evidence.rows] - 1)).sum())
-    clean_pairs = int(evidence.lengths.sum()) - 2 * toxic + pairs + at_end
-
-    def token_loss(p: np.ndarray) -> float:
-        weight, bias, stay_toxic, stay_clean = p
-        path = weight * evidence.odds[truth].sum() + bias * toxic + stay_toxic * pairs + stay_clean * clean_pairs
-        return (marginals(evidence, p)[1] - path) / n + 0.01 * np.square(p).sum()
-
-    def document_loss(w: np.ndarray) -> float:
-        z = x @ w
-        return np.mean(np.logaddexp(0, z) - toxic_document * z) + 1e-3 * np.square(w).sum()
-
-    model.parameters = _descend(token_loss, model.parameters)
-    x = _document_features(evidence, marginals(evidence, model.parameters)[0])
-    model.document = _descend(document_loss, model.document)
-
-
-def fit(labelled: DataFrame, max_features: int = 100_000, max_sequences: int = 2_000) -> ToxicSpanModel | None:
+    return joint[:, 1] / joint.sum(axis=1), np.maximum(log_z, 0)
+
+
+def _fit(model: ToxicSpanModel, evidence: Evidence, toxic_document: np.ndarray, steps: int = 60) -> None:
+    """Maximum likelihood of the documents' labels, lightly regularised."""
+    costs = np.array([model.entering, model.staying])
+    n, rate = len(toxic_document), 0.15
+    mean, square = np.zeros(len(model.weights) + 2), np.zeros(len(model.weights) + 2)
+
+    def loss(p: np.ndarray) -> float:
+        log_z = marginals(evidence, model.weights[evidence.features].sum(axis=1), *p)[1]
+        return np.mean(np.where(toxic_document, -np.log(-np.expm1(-log_z) + 1e-12), log_z)) + 1e-3 * np.square(p).sum()
+
+    slope = np.zeros(2)
+    for step in range(1, steps + 1):
+        token, log_z = marginals(evidence, model.weights[evidence.features].sum(axis=1), *costs)
+        # More evidence makes a toxic document likelier as far as it isn't sure yet, and a clean one less likely.
+        push = np.where(toxic_document, -1 / (np.expm1(np.minimum(log_z, 50)) + 1e-6), 1.0)
+        change = np.bincount(evidence.features.ravel(), np.repeat(token * push[evidence.rows], evidence.features.shape[1]), len(model.weights))
+        if step % 5 == 1:
+            slope = np.array([(loss(costs + h) - loss(costs - h)) / 2e-3 for h in 1e-3 * np.eye(2)])
+        all_slopes = np.append((change + PRIOR * model.weights) / n, slope)
+        mean += 0.1 * (all_slopes - mean)
+        square += 0.01 * (all_slopes**2 - square)
+        move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
+        model.weights, costs = model.weights - move[:-2], costs - move[-2:]
+        model.weights[-1] = 0
+    model.entering, model.staying = costs.tolist()
+
+
+def fit(labelled: DataFrame, max_sequences: int = 4_000) -> ToxicSpanModel | None:
     """Learns from ``labelled`` (doc_id, text, label); None if either label is missing.
 
-    Feature counts cover all its rows. The field's parameters are fitted to at most about
-    ``max_sequences`` of them, of which only the tokens with evidence are gathered.
+    Features are counted over all its rows, and all that pass are known. Their weights are
+    fitted to at most about ``max_sequences`` rows, of which only tokens with known features
+    are gathered.
     """
     counts = dict(labelled.groupBy("label").agg(F.count(F.lit(1))).collect())
     clean, toxic = counts.get(0, 0), counts.get(1, 0)
@@ -208,7 +203,7 @@ def fit(labelled: DataFrame, max_features: int = 100_000, max_sequences: int = 2
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch.column(1).to_numpy().astype(bool)
-            for block in text_blocks(batch.column(0), lower=True):
+            for block in map(lowered, text_blocks(batch.column(0))):
                 tokens = tokens_of(block)
                 of_row = labels[block.first_row : block.first_row + block.rows]
                 keys = np.unique((np.tile(tokens.rows, len(tokens.features)).astype(np.uint64) << np.uint64(48)) | (tokens.features.ravel() >> np.uint64(16)))
@@ -224,32 +219,32 @@ def fit(labelled: DataFrame, max_features: int = 100_000, max_sequences: int = 2
     known = (
         labelled.select("text", "label").mapInArrow(count, "feature long, toxic long, clean long")
         .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= MIN_DOCS).select("feature", odds.alias("odds"), "toxic").where(F.col("odds") >= MIN_LOG_ODDS)
-        .orderBy(F.desc("toxic"), F.desc("odds"), "feature").limit(max_features).collect()
+        .where(F.col("toxic") >= MIN_DOCS).select("feature", odds.alias("odds")).where(F.col("odds") >= MIN_LOG_ODDS).collect()
     )
     table = np.array([(r.feature, r.odds) for r in known], dtype=[("hash", np.uint64), ("odds", float)])
     table.sort(order="hash")
-    model = ToxicSpanModel(table["hash"], table["odds"])
+    model = ToxicSpanModel(table["hash"], np.append(table["odds"] / 2, 0.0))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(0), lower=True):
+            for block in map(lowered, text_blocks(batch.column(0))):
                 found, _ = model.evidence(_shortened(tokens_of(block)))
                 ends = np.searchsorted(found.rows, np.arange(block.rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(block.first_row, block.rows), pa.array(found.lengths),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(found.places)), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.odds))],
-                    ["label", "length", "places", "odds"],
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(found.places)),
+                     pa.ListArray.from_arrays(pa.array(ends * found.features.shape[1]), pa.array(found.features.ravel()))],
+                    ["label", "length", "places", "features"],
                 )
 
     share = min(1.0, max_sequences / (clean + toxic))
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("sequences")), F.lit(1_000_000)) <= int(share * 1_000_000))
-    found = sample.select("text", F.col("label").cast("int")).mapInArrow(gather, "label int, length long, places array<long>, odds array<double>").collect()
+    found = sample.select("text", F.col("label").cast("int")).mapInArrow(gather, "label int, length long, places array<long>, features array<long>").collect()
     if found:
         evidence = Evidence(
             np.repeat(np.arange(len(found)), [len(r.places) for r in found]),
             np.array([p for r in found for p in r.places], np.int64),
-            np.array([o for r in found for o in r.odds]),
+            np.array([f for r in found for f in r.features], np.int64).reshape(-1, 1 + len(PREFIXES)),
             np.array([r.length for r in found]),
         )
         _fit(model, evidence, np.array([r.label == 1 for r in found]))
@@ -268,8 +263,8 @@ SPANS = "array<struct<start:int,end:int,toxicity:double>>"
 def toxic_spans(docs: DataFrame, labels: DataFrame, learn_from: Column, max_labelled: int = 200_000) -> DataFrame:
     """(doc_id, score, spans) for every row of ``docs`` (doc_id, text); 1 is surely toxic.
 
-    ``spans`` lists tokens that are more likely toxic than not, as byte ranges of the
-    lower-cased UTF-8 text. Learns from ``labels`` (doc_id, toxic 0 or 1) of documents for
+    ``spans`` lists tokens that are more likely toxic than not, as byte ranges of the text in
+    UTF-8; ``score`` is the probability that any token is toxic. Learns from ``labels`` (doc_id, toxic 0 or 1) of documents for
     which ``learn_from``, a condition on doc_id, holds; null labels don't count. Above
     ``max_labelled`` such rows it learns from a share of them, chosen by a hash of doc_id.
     An empty or null text has the score of a text without evidence and no spans; repeated
@@ -290,11 +285,10 @@ def toxic_spans(docs: DataFrame, labels: DataFrame, learn_from: Column, max_labe
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(1), lower=True):
+            for block in map(lowered, text_blocks(batch.column(1))):
                 tokens = _shortened(tokens_of(block))
                 evidence, at = model.evidence(tokens)
-                toxic, _ = marginals(evidence, model.parameters)
-                scores = 1 / (1 + np.exp(-_document_features(evidence, toxic) @ model.document))
+                toxic, scores = model.read(evidence)
                 marked = toxic >= 0.5
                 row, token = evidence.rows[marked], at[marked]
                 spans = pa.StructArray.from_arrays(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cabstat.llm import jobs
 from cabstat.llm.quality import isotonic, quality_scores
-from cabstat.llm.toxicity import Evidence, marginals, toxic_spans
+from cabstat.llm.toxicity import Evidence, ToxicSpanModel, marginals, toxic_spans
 from tests.conftest import tables_dir
 
 
@@ -43,22 +43,41 @@ def test_odd_rows(spark, docs, score, label):
 
 
 def test_marginals_match_enumeration():
-    parameters, lengths = np.array([0.7, -1.2, 0.4, 0.9]), np.array([5, 3, 4])
-    evidence = Evidence(np.array([0, 0, 2]), np.array([1, 2, 3]), np.array([2.0, 3.0, 1.5]), lengths)
-    weight, bias, toxic, clean = parameters
-    shown = {(r, p): o for r, p, o in zip(evidence.rows, evidence.places, evidence.odds)}
-    total, expected = 0.0, []
+    entering, staying, lengths = -1.2, -0.4, np.array([5, 3, 4])
+    own = np.array([2.0, 3.0, 1.5])
+    evidence = Evidence(np.array([0, 0, 2]), np.array([1, 2, 3]), np.zeros((3, 1), int), lengths)
+    shown = {(r, p): o for r, p, o in zip(evidence.rows, evidence.places, own)}
+    expected, log_z = [], []
     for row, n in enumerate(lengths):
         paths = np.array(np.meshgrid(*[[0, 1]] * n)).reshape(n, -1).T
         energy = np.array([
-            sum((clean if not s else toxic) * (s == before) + s * (bias + weight * shown.get((row, i), 0)) for i, (before, s) in enumerate(zip([0, *path], path)))
+            sum(
+                s * ((staying if before else entering if (row, i) in shown else -np.inf) + shown.get((row, i), 0)) if s else 0
+                for i, (before, s) in enumerate(zip([0, *path], path))
+            )
             for path in paths
         ])
         chance = np.exp(energy)
-        total += np.log(chance.sum())
+        log_z.append(np.log(chance.sum()))
         expected += [chance[paths[:, p] == 1].sum() / chance.sum() for r, p in shown if r == row]
-    found, log_z = marginals(evidence, parameters)
-    assert np.allclose(found, expected) and np.isclose(log_z, total)
+    found, sums = marginals(evidence, own, entering, staying)
+    assert np.allclose(found, expected) and np.allclose(sums, log_z)
+
+
+def test_a_doubtful_word_is_toxic_only_beside_clear_ones():
+    model = ToxicSpanModel(np.array([1, 2], np.uint64), np.array([6.0, 1.5, 0.0]), entering=-3.0, staying=-0.5)
+    clear, doubtful = [0, 2, 2, 2], [1, 2, 2, 2]
+    evidence = Evidence(np.array([0, 0, 1]), np.array([3, 4, 4]), np.array([clear, doubtful, doubtful]), np.array([9, 9]))
+    toxic, documents = model.read(evidence)
+    assert toxic[1] > 0.5 > toxic[2] and documents[0] > 0.9 and documents[1] < 0.5
+
+
+def test_spans_point_into_the_original_text(spark, docs):
+    rows = [(i, f"Plain words {i}, as people write." if i % 2 else f"You utter FOOL {i}!") for i in range(80)]
+    text = "İ \u212a É said: «fool», Fool!"
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(80)], "doc_id long, toxic int")
+    (found,) = toxic_spans(docs([*rows, (100, text)]), labels, F.lit(True)).where("doc_id = 100").collect()
+    assert [text.encode()[s.start : s.end].decode() for s in found.spans][-1] == "Fool" and found.score > 0.5
 
 
 def test_isotonic_pools_decreasing_neighbours():
