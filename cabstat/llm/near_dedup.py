@@ -143,15 +143,26 @@ def links_between_classes(rows: DataFrame, members: DataFrame, similarity: float
         members.groupBy("bucket")
         .agg(F.min("a").alias("low"), F.max("a").alias("high"), F.count(F.lit(1)).alias("n"), F.min("root").alias("r"), F.max("root").alias("s"))
         .where("n > 3 and r < s")
-        .select("bucket", "low", "high", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
+        .select("bucket", "low", "high")
     )
     inner = stored(members.join(several, "bucket").where("a != low and a != high").drop("low", "high"), "inner-members")
     unsettled = inner.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("bucket")
-    # Every two blocks of a large bucket meet in a group of their own.
+    open_members = inner.join(unsettled, "bucket")
+    sizes = stored(open_members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n")), "classes-in-buckets")
+    large = F.col("n") > BLOCK_TEXTS
+    # A large class has blocks of its own. Two of these never meet: all is settled between them.
+    plan = sizes.groupBy("bucket").agg(
+        F.collect_list(F.when(large, F.struct("root", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")))).alias("own"),
+        F.ceil(F.sum(F.when(~large, F.col("n"))) / BLOCK_TEXTS).alias("shared"),
+    )
+    numbered = lambda owner, n: F.transform(F.sequence(F.lit(1), n.cast("int")), lambda i: F.struct(owner.cast("long").alias("owner"), i.alias("number")))
+    mine = F.get(F.filter("own", lambda c: c.root == F.col("root")), 0)
+    block = F.struct(mine.root.alias("owner"), (1 + F.pmod(F.xxhash64("a"), F.coalesce(mine.blocks, "shared"))).cast("int").alias("number"))
+    owned = F.flatten(F.transform(F.filter("own", lambda c: c.root != F.col("root")), lambda c: numbered(c.root, c.blocks)))
+    common = F.when(F.col("shared") > 0, numbered(F.lit(None), F.col("shared"))).otherwise(F.array().cast("array<struct<owner:bigint,number:int>>"))
     dealt = stored(
-        inner.join(unsettled, "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("a"), "blocks"))
-        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        open_members.join(plan, "bucket")
+        .withColumn("block", block).withColumn("other", F.explode(F.concat(owned, common)))
         .select("a", "root", "bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("other")),
         "blocks",
     )

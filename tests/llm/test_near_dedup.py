@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pytest
 
 from cabstat.llm import near_dedup
 from cabstat.llm.components import components
 from cabstat.llm.near_dedup import near_duplicate_classes, probability_signatures
+from cabstat.llm.store import stored
 
 
 def shingles(text):
@@ -103,3 +105,25 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_rows_without_id_and_no_rows(docs):
     assert [tuple(r) for r in near_duplicate_classes(docs([(None, "a"), (4, "a"), (4, "a")])).collect()] == [(4, 4, 2)] * 2
     assert near_duplicate_classes(docs([])).count() == 0
+
+
+@pytest.mark.parametrize("strays", [5, 60])
+def test_work_grows_with_a_class_not_with_its_square(spark, monkeypatch, strays):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 25)
+    dealt = {}
+
+    def kept(df, name):
+        dealt[name] = stored(df, name)
+        return dealt[name]
+
+    monkeypatch.setattr(near_dedup, "stored", kept)
+    counts = []
+    for n in (400, 800):
+        # One class of n texts, and others of one text each; the last of them is like the class.
+        rows = [(i, f"one text of the large class, which is number {i % 7}") for i in range(n)]
+        rows += [(10_000 + i, f"stray {i} " * 9) for i in range(strays)] + [(20_000, rows[3][1]), (30_000, "outer")]
+        members = spark.createDataFrame([(a, 0 if a < 10_000 else a, [1]) for a, _ in rows], "a long, root long, buckets array<long>")
+        links = near_dedup.links_between_classes(spark.createDataFrame(rows, "doc_id long, text string"), members, 0.8)
+        assert {tuple(r) for r in links.collect()} == {(20_000, 0)}
+        counts.append(dealt["blocks"].count())
+    assert counts[1] < 2.2 * counts[0]
