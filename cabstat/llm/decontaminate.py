@@ -25,7 +25,7 @@ CONTAINMENT = 0.8
 #: partition. A document with 80 % of an item misses so many of a sketch with a probability
 #: under one in a million. None: the whole item, judged exactly.
 PARTITIONS = ((24, None, None), (96, 24, 9), (None, 32, 13))
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def with_shingles(df: DataFrame, text: Column, name: str) -> DataFrame:
@@ -41,9 +41,10 @@ def with_shingles(df: DataFrame, text: Column, name: str) -> DataFrame:
     return words.withColumn(name, hashes).drop("words")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Broadcast if it is known to have few rows; else Spark joins by a shuffle."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _small(df: DataFrame, numbers: Column) -> DataFrame:
+    """Broadcast if its rows, of so many numbers each, are small in all; else Spark joins by a shuffle."""
+    size = df.agg(F.sum(8 * numbers)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -71,7 +72,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id is not null")
     candidates = (
         with_shingles(rows, F.col("text"), "document").select("doc_id", F.explode_outer("document").alias("hash"))
-        .join(_small(stored(sketches, "benchmark-sketches")), "hash")
+        .join(_small(stored(sketches, "benchmark-sketches"), F.lit(3)), "hash")
         .groupBy("doc_id", "item_id", "needed", "hash").agg(F.lit(1).alias("hit"))
         .groupBy("doc_id", "item_id", "needed").agg(F.sum("hit").alias("hits"))
         .where("hits >= needed").select("doc_id", "item_id")
@@ -80,9 +81,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
     found = F.size(F.array_intersect("item", "document")) / F.size("item")
     wanted = candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids"))
     return (
-        with_shingles(rows.join(_small(wanted), "doc_id"), F.col("text"), "document")
+        with_shingles(rows.join(_small(wanted, 1 + F.size("item_ids")), "doc_id"), F.col("text"), "document")
         .withColumn("item_id", F.explode("item_ids"))
-        .join(_small(items), "item_id")
+        .join(_small(items, 1 + F.size("item")), "item_id")
         .select("doc_id", "item_id", found.alias("containment"))
         .where(F.col("containment") >= containment)
         .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
