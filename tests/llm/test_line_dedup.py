@@ -1,6 +1,6 @@
 import random
 
-from cabstat.llm.line_dedup import without_repeated_lines
+from cabstat.llm.line_dedup import _ranked, without_repeated_lines
 
 
 def brute_force(rows, least):
@@ -61,3 +61,28 @@ def test_running_it_again_changes_nothing(docs):
     again = without_repeated_lines(once)
     assert again.columns == once.columns
     assert {(r.doc_id, r.text, r.removed_lines) for r in again.collect()} == {(1, long, 0), (2, "a", 0)}
+
+
+def test_rows_that_share_an_id_are_cut_by_their_own_text(docs):
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, long), (2, f"a\n{long}"), (2, "b\nkept"), (2, f"a\n{long}"), (1, long)]
+    found = [(r.doc_id, r.text) for r in without_repeated_lines(docs(rows)).collect()]
+    assert sorted(found) == [(1, long), (1, long), (2, "a"), (2, "a"), (2, "b\nkept")]
+
+
+def test_a_passage_of_many_short_lines(docs):
+    passage = "\n".join(f"w{i % 7} x{i // 7}" if i % 3 else f"w{i}" for i in range(45))
+    rows = [(i, f"own {i}\n{passage}\nend {i}") for i in range(40)]
+    found = {r.doc_id: r.text for r in without_repeated_lines(docs(rows)).collect()}
+    assert found == {0: rows[0][1]} | {i: f"own {i}\nend {i}" for i in range(1, 40)}
+
+
+def test_ranks_follow_the_sorted_suffixes(docs):
+    """Suffixes that still share a prefix are numbered in the order of their line ids."""
+    prefixes = docs([]).sparkSession.createDataFrame(
+        [(1, 0, 7, 9, 2), (2, 0, 7, 9, 2), (1, 3, 7, 8, 2), (3, 1, 7, 8, 2), (4, 0, -5, 9, 2), (4, 5, -5, 9, 2), (5, 0, 1, 1, 2)],
+        "doc_id long, line int, head long, tail long, length int",
+    )
+    found = sorted(_ranked(prefixes).collect(), key=lambda r: (r["rank"], r.doc_id, r.line))
+    assert [(r.doc_id, r.line) for r in found] == [(4, 0), (4, 5), (1, 3), (3, 1), (1, 0), (2, 0)]
+    assert len({r["rank"] for r in found}) == 3
