@@ -30,10 +30,12 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
     Conversations longer than ``turns_per_part`` turn numbers come in parts, so no row
     grows without bound and a very long conversation is spread over many tasks; ``part``
-    counts them, and a part in which the speaker is silent has no trained range. System turns
-    that open the conversation, before anyone else speaks, open every later part too. Turns are ordered
+    counts them, and a part in which the speaker is silent has no trained range. A later part begins
+    with the last quarter of the turn numbers before it, so that its first words have their context;
+    these turns are not trained on again. System turns that open the conversation, before anyone else
+    speaks, open every later part too. Turns are ordered
     by number, then speaker, then text; a turn given twice counts once; a null turn number
-    comes last, in a part of its own (null). A null text is empty. A null role speaks as
+    comes last, in a part of its own (null) without earlier turns. A null text is empty. A null role speaks as
     ``unknown``, and neither it nor the system gets a dialogue. A null conv_id is left out.
     """
     said = (
@@ -45,8 +47,17 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         .withColumn("part", F.floor(F.col("turn") / turns_per_part))
     )
     speakers = said.where(~F.col("name").isin(SYSTEM, UNNAMED)).select("conv_id", F.col("name").alias("speaker")).distinct()
-    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "name", "said")
-    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    repeated = turns_per_part // 4
+    said = said.withColumn("again", F.lit(False))
+    context = said.where(F.pmod("turn", F.lit(turns_per_part)) >= turns_per_part - repeated).withColumns(
+        {"part": F.col("part") + 1, "again": F.lit(True)}
+    )
+    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "name", "said", "again")
+    parts = (
+        said.unionByName(context).groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list(entry)).alias("turns"), F.every("again").alias("only_context"))
+        .where("not only_context")
+    )
     first_said = said.where(F.col("name") != SYSTEM).groupBy("conv_id").agg(F.min(entry).alias("first_said"))
     openings = (
         said.where(F.col("name") == SYSTEM).join(first_said, "conv_id").where(entry < F.col("first_said"))
@@ -55,7 +66,7 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     speakers = speakers.join(openings, "conv_id", "left")
 
     def earlier(turn: Column) -> Column:
-        return F.coalesce(F.floor(turn["turn"] / turns_per_part) < F.col("part"), turn["turn"].isNotNull())
+        return F.coalesce(turn["turn"] < F.col("part") * turns_per_part - repeated, turn["turn"].isNotNull())
 
     opened = F.when(F.col("opening").isNull(), F.col("turns")).otherwise(F.concat(F.filter("opening", earlier), "turns"))
 
@@ -66,7 +77,7 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
             .when(turn["name"] == SYSTEM, F.lit("<|im_start|>system\n"))
             .otherwise(F.concat(F.lit("<|im_start|>user name="), turn["name"], F.lit("\n")))
         )
-        return F.struct(head.alias("head"), F.concat(turn["said"], F.lit("<|im_end|>\n")).alias("body"), own.alias("own"))
+        return F.struct(head.alias("head"), F.concat(turn["said"], F.lit("<|im_end|>\n")).alias("body"), (own & ~turn["again"]).alias("own"))
 
     def measured(state: Column, turn: Column) -> Column:
         start = state["at"] + F.length(turn["head"])

@@ -6,8 +6,9 @@ the rule follow its key directly in sorted order: the prefix is an interval. URL
 are sorted together and swept once. The state of the sweep is the stack of rules in whose
 intervals the last rule's key lies; from it, the rules that ended before the URL are popped.
 
-The sweep is cut into shares by a hash of the page, each with all rules, so that a host
-with a third of all URLs is swept by many tasks.
+The sorted keys are cut into shares of about equal size, also between equal keys, so that a
+host or page with a third of all URLs is swept by many tasks. A rule lies in one share only;
+what a share needs from those before it is the stack with which they ended.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstat.llm.store import stored
+
 #: Ends the host part of a key; sorts before everything that a label may hold.
 BREAK = "\x01"
 
@@ -56,7 +59,6 @@ def judged_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         .agg(F.sort_array(F.collect_list(F.struct("key", "rule", "verdict"))).alias("stack"))
     )
     depth = rules.agg(F.coalesce(F.max(F.size(F.split("host", r"\."))), F.lit(0))).first()[0]
-    shares = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.withColumn("row", F.monotonically_increasing_id())
@@ -64,13 +66,24 @@ def judged_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     # One key for the host itself and each domain above it that a rule could name.
     levels = F.sequence(F.lit(1), F.greatest(F.least(F.size(labels), F.lit(depth)), F.lit(1)))
     of_urls = urls.select(
-        F.pmod(F.xxhash64("row"), F.lit(shares)).alias("share"), "page_id", "host", "path", "row",
+        "page_id", "host", "path", "row",
         F.explode(F.transform(levels, lambda n: _key(F.slice(labels, -n, n), F.col("path")))).alias("key"),
     )
-    of_rules = stacks.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share"), F.col("top").alias("key"), "stack")
-    swept = of_urls.unionByName(of_rules, allowMissingColumns=True)
-    sweep = Window.partitionBy("share").orderBy("key", F.col("row").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    found = swept.select("page_id", "host", "path", "row", "key", F.last("stack", ignorenulls=True).over(sweep).alias("seen")).where("row is not null")
+    of_rules = stacks.select(F.col("top").alias("key"), "stack")
+    # Rules have no row, and so come before the URLs of the same key.
+    in_order = of_urls.unionByName(of_rules, allowMissingColumns=True).repartitionByRange("key", "row")
+    swept = stored(in_order.withColumn("share", F.spark_partition_id()), "url-sweep")
+    ends = swept.where("row is null").groupBy("share").agg(F.max_by("stack", "key").alias("end"))
+    before = Window.orderBy("share").rowsBetween(Window.unboundedPreceding, -1)  # a row for each share
+    openings = (
+        swept.select("share").distinct().join(ends, "share", "left")
+        .select("share", F.last("end", ignorenulls=True).over(before).alias("opening"))
+    )
+    sweep = Window.partitionBy("share").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        swept.withColumn("seen", F.last("stack", ignorenulls=True).over(sweep)).where("row is not null")
+        .join(openings, "share").withColumn("seen", F.coalesce("seen", "opening"))
+    )
     active = F.filter("seen", lambda rule: F.startswith(F.col("key"), rule["key"]))
     best = F.max(F.struct(F.length("active.rule").alias("n"), F.col("active.rule"), F.col("active.verdict")))
     return (

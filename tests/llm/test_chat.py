@@ -36,3 +36,16 @@ def test_opening_instructions_head_every_part(spark):
         4: kind + brief + "<|im_start|>user name=bo\nYes<|im_end|>\n", None: kind + brief + "<|im_start|>assistant\nBye<|im_end|>\n",
     }
     assert [r.text[s.start : s.end] for r in sorted(found, key=lambda r: r.part or 9) for s in r.trained] == ["Hi<|im_end|>", "Bye<|im_end|>"]
+
+
+def test_later_parts_begin_with_what_was_said_before(spark):
+    # Invented turns.
+    turns = spark.createDataFrame([(1, i, "ab"[i % 2], f"t{i}", "") for i in range(8)] + [(2, i, "a", f"t{i}", "") for i in range(4)], TURNS)
+    found = {(r.conv_id, r.part): r for r in perspectives(turns, 4).where("speaker = 'a'").collect()}
+    assert set(found) == {(1, 0), (1, 1), (2, 0)}
+    later = found[1, 1]
+    assert later.text.startswith("<|im_start|>user name=b\nt3<|im_end|>\n<|im_start|>assistant\nt4<|im_end|>\n")
+    assert [later.text[s.start : s.end] for s in later.trained] == ["t4<|im_end|>", "t6<|im_end|>"]
+    own_context = perspectives(turns, 4).where("speaker = 'b' and part = 1").first()
+    assert own_context.text.startswith("<|im_start|>assistant\nt3<|im_end|>\n")
+    assert [own_context.text[s.start : s.end] for s in own_context.trained] == ["t5<|im_end|>", "t7<|im_end|>"]

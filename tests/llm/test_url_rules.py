@@ -38,3 +38,19 @@ def test_longest_rule_wins(spark):
     assert {tuple(x) for x in found} == {(i, *judge(u)) for i, u in enumerate(urls)}
     assert judged_urls(pages.limit(0), rules).count() == 0
     assert {x.verdict for x in judged_urls(pages, rules.limit(0), "block").collect()} == {"block"}
+
+
+def test_rules_reach_across_shares(spark):
+    """One rule covers nearly all URLs; shares after the first know it from those before."""
+    urls = [(i, f"http://h{i % 50}.example.net/en/{i}" if i % 3 else "http://example.net/en/hot") for i in range(3000)]
+    pages = spark.createDataFrame(urls, "page_id long, url string").repartition(8)
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    size = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "false")
+    try:
+        found = judged_urls(pages, rules).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(found) == 3000
+    assert {tuple(x) for x in found} == {(i, *judge(u)) for i, u in urls}
