@@ -15,22 +15,35 @@ def publishable_trip_counts(trips: DataFrame, lookup: ZoneLookup, min_trips: int
 
     1: hour and zone ids; 2: hour and boroughs; 3: date and boroughs. What is too rare even
     there is withheld. Exact copies of a record are one trip. Trips without an id begin at
-    level 2; a null or unlisted id lies in the borough Unknown. Coarser levels add up the
-    groups that finer ones left, so trips themselves are shuffled only once.
+    level 2; a null or unlisted id lies in the borough Unknown. Trips are shuffled once, to
+    their hour and route; from there on only counts move, each to the next level or nowhere.
     """
     borough = lambda name: F.coalesce(name, F.lit("Unknown"))
-    hourly = trips.distinct().groupBy(start_of(PICKUP, MICROS_PER_HOUR).alias("period_start"), PU_LOCATION, DO_LOCATION).agg(F.count(F.lit(1)).alias("n_trips"))
-    fine = (F.col("n_trips") >= min_trips) & F.col(PU_LOCATION).isNotNull() & F.col(DO_LOCATION).isNotNull()
-    zones = hourly.where(fine).select(F.lit(1).alias("level"), "period_start", F.col(PU_LOCATION).cast("string").alias("pickup_place"), F.col(DO_LOCATION).cast("string").alias("dropoff_place"), "n_trips")
-    named = lookup.attach(lookup.attach(hourly.where(~fine), PU_LOCATION, borough_as="_from"), DO_LOCATION, borough_as="_to")
-
-    def grouped(groups: DataFrame) -> DataFrame:
-        return groups.groupBy("period_start", "pickup_place", "dropoff_place").agg(F.sum("n_trips").alias("n_trips"))
-
-    by_hour = grouped(named.select("period_start", borough("_from").alias("pickup_place"), borough("_to").alias("dropoff_place"), "n_trips"))
-    by_date = grouped(by_hour.where(F.col("n_trips") < min_trips).withColumn("period_start", F.to_date("period_start").cast("timestamp_ntz")))
+    group = ["level", "period_start", "pickup_place", "dropoff_place"]
     enough = F.col("n_trips") >= min_trips
-    return zones.unionByName(by_hour.where(enough).withColumn("level", F.lit(2))).unionByName(by_date.where(enough).withColumn("level", F.lit(3)))
+
+    by_route = ["period_start", PU_LOCATION, DO_LOCATION]
+    timed = trips.withColumn("period_start", start_of(PICKUP, MICROS_PER_HOUR)).repartition(*by_route)
+    hourly = timed.distinct().groupBy(*by_route).agg(F.count(F.lit(1)).alias("n_trips"))
+    fine = enough & F.col(PU_LOCATION).isNotNull() & F.col(DO_LOCATION).isNotNull()
+    # Only ids of groups that need a borough are looked up.
+    ids = hourly.select(
+        F.when(fine, 1).otherwise(2).alias("level"), "period_start", "n_trips",
+        *[F.when(fine, F.col(end).cast("string")).alias(f"_{end}") for end in (PU_LOCATION, DO_LOCATION)],
+        *[F.when(~fine, F.col(end)).alias(end) for end in (PU_LOCATION, DO_LOCATION)],
+    )
+    named = lookup.attach(lookup.attach(ids, PU_LOCATION, borough_as="_from"), DO_LOCATION, borough_as="_to")
+    placed = named.select(
+        "level", "period_start", F.coalesce(f"_{PU_LOCATION}", borough("_from")).alias("pickup_place"),
+        F.coalesce(f"_{DO_LOCATION}", borough("_to")).alias("dropoff_place"), "n_trips",
+    )
+    by_hour = placed.groupBy(*group).agg(F.sum("n_trips").alias("n_trips"))
+    by_date = by_hour.select(
+        F.when(enough, F.col("level")).otherwise(3).alias("level"),
+        F.when(enough, F.col("period_start")).otherwise(F.to_date("period_start").cast("timestamp_ntz")).alias("period_start"),
+        "pickup_place", "dropoff_place", "n_trips",
+    )
+    return by_date.groupBy(*group).agg(F.sum("n_trips").alias("n_trips")).where(enough)
 
 
 PUBLISHABLE_TRIP_COUNTS_SQL = """
