@@ -9,6 +9,7 @@ from cabstat.sources.files import list_parquet_files
 from cabstat.sources.zone_csv import read_zone_csv, write_zone_csv
 from tests.compare import assert_same_rows, plan_text
 from tests.conftest import tables_dir
+from tests.trips import trips as made_trips
 
 
 def _part_files(folder):
@@ -144,3 +145,10 @@ def test_file_count_for_a_target_size(spark):
     size = os.path.getsize(path)
     assert layout.files_for_size(spark, path, target_mib=512) == 1
     assert layout.files_for_size(spark, path, target_mib=1) == -(-size // 1048576)
+
+
+def test_dates_are_gathered_before_they_are_written(spark, scratch):
+    rows = [{"tpep_pickup_datetime": f"2025-11-{day:02d}"} for day in (1, 2, 3) for _ in range(40)]
+    mixed = made_trips(spark, rows).repartition(6)
+    report = layout.rewrite_by_pickup_date(spark, mixed, f"{scratch}/by_date").collect()
+    assert sorted((r.pickup_date.day, r.n_rows, r.n_files) for r in report) == [(1, 40, 1), (2, 40, 1), (3, 40, 1)]
