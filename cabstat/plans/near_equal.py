@@ -15,18 +15,23 @@ MOMENT = [*SAME_ROUTE, PICKUP, DROPOFF]
 def _with_company(moments: DataFrame, seconds: int) -> DataFrame:
     """Of ``moments`` (MOMENT, n), those near which others lie, with ``n_near``, how many.
 
-    Pickups fall into bins as wide as the limit, so whatever is near lies in the same bin or
-    one beside it. Records of one moment are a single row here: many of them make no pairs.
+    Pickups fall into bins three times as wide as the limit. Each moment is compared in its own
+    bin; as another's company it also stands in the next bin if that is within the limit, as two
+    in three are. Records of one moment are a single row here: many of them make no pairs.
+    Both sides need the same columns and filters of ``moments``, so that it is shuffled once.
     """
     limit = seconds * MICROS_PER_SECOND
-    binned = moments.withColumn("_bin", F.floor(epoch_micros(PICKUP) / limit))
-    others = binned.select(
-        *SAME_ROUTE, F.explode(F.array(*[F.col("_bin") + step for step in (-1, 0, 1)])).alias("_bin"),
+    bin_of = lambda micros: F.coalesce(F.floor(micros / (3 * limit)), F.lit(0))  # never null: no filter on one side only
+    binned = moments.withColumn("_bin", bin_of(epoch_micros(PICKUP)))
+    others = moments.select(
+        *SAME_ROUTE, F.explode(F.sequence(bin_of(epoch_micros(PICKUP) - limit), bin_of(epoch_micros(PICKUP) + limit))).alias("_bin"),
         F.col(PICKUP).alias("_pickup"), F.col(DROPOFF).alias("_dropoff"), F.col("n").alias("_n"),
     )
     near = (F.abs(micros_between(PICKUP, "_pickup")) <= limit) & (F.abs(micros_between(DROPOFF, "_dropoff")) <= limit)
     met = binned.join(others, [*SAME_ROUTE, "_bin"]).where(near)
-    return met.groupBy(*MOMENT).agg((F.sum("_n") - 1).alias("n_near")).where("n_near > 0")
+    itself = (F.col(PICKUP) == F.col("_pickup")) & (F.col(DROPOFF) == F.col("_dropoff"))
+    company = met.withColumn("_n", F.when(itself, F.col("n") - 1).otherwise(F.col("_n"))).where("_n > 0")
+    return company.groupBy(*MOMENT).agg(F.sum("_n").alias("n_near"))
 
 
 def near_equal_trips(trips: DataFrame, seconds: int = 60) -> DataFrame:

@@ -53,3 +53,11 @@ def test_many_records_of_one_moment_make_no_pairs(spark):
 def test_exact_copies_are_one_record(spark):
     row = {"PULocationID": 1, "DOLocationID": 2, "tpep_pickup_datetime": START, "tpep_dropoff_datetime": START}
     assert near_equal_trips(trips(spark, [row] * 5)).count() == near_equal_trips(trips(spark, [])).count() == 0
+
+
+def test_moments_and_records_are_each_shuffled_once(spark, scratch):
+    trips(spark, [{"PULocationID": 1, "DOLocationID": 2, "tpep_pickup_datetime": START, "tpep_dropoff_datetime": START, "total_amount": n} for n in (1.0, 2.0)]).write.parquet(f"{scratch}/trips")
+    found = near_equal_trips(spark.read.parquet(f"{scratch}/trips"))
+    assert found.count() == 2 == len(found.collect())
+    final = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final and final.count("FileScan parquet") == 2
