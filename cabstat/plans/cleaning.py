@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstat.functions.time import in_month
+from cabstat.operators.copies import beside_copies
 from cabstat.operators.lookup import ZoneLookup
 from cabstat.schema import DO_LOCATION, DROPOFF, LOCATION_ID, PICKUP, PU_LOCATION
 
@@ -38,8 +39,8 @@ def write_clean_month(trips: DataFrame, lookup: ZoneLookup, folder: str, month:
     only its own rows are shuffled to find the repeats.
     """
     judged = judged_trips(trips, lookup, month)
-    judged.where("reject_reason IS NULL").drop("reject_reason").distinct().write.mode("overwrite").parquet(f"{folder}/clean")
-    judged.where("reject_reason IS NOT NULL").distinct().write.mode("overwrite").parquet(f"{folder}/quarantine")
+    beside_copies(judged.where("reject_reason IS NULL").drop("reject_reason")).distinct().write.mode("overwrite").parquet(f"{folder}/clean")
+    beside_copies(judged.where("reject_reason IS NOT NULL")).distinct().write.mode("overwrite").parquet(f"{folder}/quarantine")
     read = trips.sparkSession.read
     return read.parquet(f"{folder}/clean").unionByName(read.parquet(f"{folder}/quarantine"), allowMissingColumns=True)
 
