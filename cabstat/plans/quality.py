@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstat.operators.copies import beside_copies
 from cabstat.operators.frequency import count_by, with_share
 from cabstat.operators.lookup import ZoneLookup
 from cabstat.schema import DO_LOCATION, DROPOFF, LOCATION_ID, PICKUP, PU_LOCATION, TOTAL, TRIP_SCHEMA, ZONE
@@ -107,10 +108,9 @@ SELECT * FROM c WHERE pu_location_id IS NULL OR pu_location_id NOT IN (SELECT Lo
 def exact_duplicate_trips(trips: DataFrame) -> DataFrame:
     """Trip records occurring more than once, equal in every column, with their copy count.
 
-    Grouping by every column treats nulls as equal and NaN as equal to NaN. A
-    record with very many copies is pre-counted in each task before the shuffle.
+    Grouping by every column treats nulls as equal and NaN as equal to NaN.
     """
-    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    copies = beside_copies(trips).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n_copies"))
     return copies.where("n_copies >= 2").select(PICKUP, DROPOFF, PU_LOCATION, DO_LOCATION, TOTAL, "n_copies")
 
 

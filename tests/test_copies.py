@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrameWriter
 
 from cabstat.operators.lookup import ZoneLookup
-from cabstat.plans import cleaning, publish
+from cabstat.plans import cleaning, publish, quality
 from tests.compare import plan_text
 from tests.trips import trips, zones
 
@@ -16,6 +16,12 @@ def assert_dealt_out_once(plan):
     assert "Aggregate" not in tree[tree.index(" Exchange "):]
 
 
+def test_duplicates_are_counted_after_the_only_shuffle(spark):
+    found = quality.exact_duplicate_trips(trips(spark, [TRIP] * 3 + [{**TRIP, "fare_amount": 1.0}]))
+    assert_dealt_out_once(plan_text(found))
+    assert [r.n_copies for r in found.collect()] == [3]
+
+
 def test_clean_trips_are_made_distinct_after_the_only_shuffle(spark, scratch, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.append(plan_text(self._df)) or write(self, path))
