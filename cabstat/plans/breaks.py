@@ -49,7 +49,11 @@ def demand_breaks(trips: DataFrame, month: str = REPORT_MONTH, min_days: int = 7
     best = F.filter("splits", lambda s: s.left <= least + F.col("all") * 1e-9)[0]
     steady = F.col("all") == 0
     before, since = split(F.col("best.at"))
-    explained = F.when(steady, 0.0).otherwise(1 - F.col("best.left") / F.col("all"))
+    # 1 - left / all, written over whole numbers so that only the last division rounds.
+    gap = F.size(since) * _sum(before) - F.size(before) * _sum(since)
+    total = _sum(F.col("series"))
+    variation = days * _sum(F.transform("series", lambda x: x * x)) - total * total
+    explained = F.when(steady, 0.0).otherwise(gap * gap / (F.size(before) * F.size(since) * variation))
     return scored.withColumn("best", best).select(
         "pu_location_id", F.when(~steady, F.date_add(F.lit(first), F.col("best.at"))).alias("break_date"),
         F.when(~steady, _mean(before)).alias("mean_before"), F.when(~steady, _mean(since)).alias("mean_after"),
