@@ -20,7 +20,7 @@ from cabstat.functions.time import (
 from cabstat.operators.extremes import first_rows
 from cabstat.operators.frequency import ranked_top_k, value_counts
 from cabstat.operators.lookup import ZoneLookup
-from cabstat.plans.layout import MIB, rewrite_trips
+from cabstat.plans.layout import MIB, evenly_stored, rewrite_trips
 from cabstat.schema import DROPOFF, LOCATION_ID, PICKUP, PU_LOCATION, ZONE
 from cabstat.sources.files import list_parquet_files
 
@@ -45,6 +45,7 @@ PARTITION_SPREAD_SQL = "SELECT 4::BIGINT AS n_partitions, count(*) AS n_rows FRO
 
 def overwrite_round_trip(spark: SparkSession, trips: DataFrame, folder: str) -> DataFrame:
     """Write ``trips`` to ``folder`` twice with overwrite and read it back: rows appear once."""
+    trips, _ = evenly_stored(trips)  # once for both writes
     rewrite_trips(trips, folder)
     rewrite_trips(trips, folder)
     return spark.read.parquet(folder)
